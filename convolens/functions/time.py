@@ -76,3 +76,18 @@ def time_of_day(ts: Column | str) -> Column:
     """24-hour HH:MM:SS of a wall time."""
     t = _col(ts)
     return F.format_string("%02d:%02d:%02d", F.hour(t), F.minute(t), F.second(t))
+
+
+def timestamp_text(ts: Column | str) -> Column:
+    """`yyyy-MM-dd HH:mm:ss.SSSSSS` text of a wall time, independent of the session zone."""
+    t = _col(ts)
+    return F.format_string(
+        "%04d-%02d-%02d %02d:%02d:%02d.%06d",
+        F.year(t),
+        F.month(t),
+        F.dayofmonth(t),
+        F.hour(t),
+        F.minute(t),
+        F.second(t),
+        _micros_of_second(t),
+    )

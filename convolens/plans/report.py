@@ -19,7 +19,9 @@ from convolens.operators.sessions import session_summary
 from convolens.operators.turns import keys_for, session_turns, with_blank_intents, with_transcript
 from convolens.sources.logs import conform_turns, extract_day
 
-REPORT_ORDER = [F.col("timestamp").desc(), F.col("sessionid").asc()]
+def report_order() -> list:
+    """Published order: newest session start first, then session id."""
+    return [F.col("timestamp").desc(), F.col("sessionid").asc()]
 
 
 def filled_intents(turns: DataFrame, keys: list[str], chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
@@ -68,7 +70,7 @@ def session_report(logs: DataFrame, run_date: dt.date | str) -> DataFrame:
     when the day is empty.
     """
     turns = conform_turns(extract_day(logs, run_date))
-    return session_rows(turns, per_day=True).drop("run_date").orderBy(*REPORT_ORDER)
+    return session_rows(turns, per_day=True).drop("run_date").orderBy(*report_order())
 
 
 def session_report_by_day(logs: DataFrame) -> DataFrame:

@@ -13,3 +13,15 @@ from importlib import resources
 def load_sql(name: str, **params: object) -> str:
     text = resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
     return text.format(**params) if params else text
+
+
+# The latest day having a session turn: the default run date of the jobs.
+LATEST_LOG_DAY = (
+    "(SELECT max(CAST(\"timestamp\" AS DATE)) FROM log_entries "
+    "WHERE jsonPayload.session_attributes.sessionid IS NOT NULL)"
+)
+
+
+def day_literal(day: object) -> str:
+    """A DuckDB date literal for a run_date placeholder."""
+    return f"DATE '{day}'"

@@ -25,7 +25,7 @@ WITH t AS (
          jsonPayload.session_attributes.tels AS tels
   FROM log_entries
   WHERE jsonPayload.session_attributes.sessionid IS NOT NULL
-    AND CAST("timestamp" AS DATE) = DATE '{run_date}'
+    AND CAST("timestamp" AS DATE) = {run_date}
 ), f AS (
   SELECT *,
     coalesce(
