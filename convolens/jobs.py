@@ -217,3 +217,154 @@ def export_report_csv(spark: SparkSession, tables: str, run_date: dt.date | str
     return read_csv(spark, path, REPORT_SCHEMA)
 
 
+
+
+# ---- dashboards over sessions and turns ---------------------------------------------
+
+from convolens.plans import quality, target_audit, traffic  # noqa: E402
+
+
+def daily_channel_summary(spark: SparkSession, tables: str) -> DataFrame:
+    return traffic.daily_channel_summary(logs_of(spark, tables))
+
+
+def daily_intent_counts(spark: SparkSession, tables: str) -> DataFrame:
+    return traffic.daily_intent_counts(logs_of(spark, tables))
+
+
+def top_intents_by_line(spark: SparkSession, tables: str) -> DataFrame:
+    return traffic.top_intents_by_line(logs_of(spark, tables))
+
+
+def fallback_rate_by_day(spark: SparkSession, tables: str) -> DataFrame:
+    return traffic.fallback_rate_by_day(logs_of(spark, tables))
+
+
+def transfer_rate_by_line(spark: SparkSession, tables: str) -> DataFrame:
+    return traffic.transfer_rate_by_line(logs_of(spark, tables))
+
+
+def duration_percentiles(spark: SparkSession, tables: str) -> DataFrame:
+    return traffic.duration_percentiles(logs_of(spark, tables))
+
+
+def hourly_turn_volume(spark: SparkSession, tables: str) -> DataFrame:
+    return traffic.hourly_turn_volume(logs_of(spark, tables))
+
+
+def contact_coverage_by_day(spark: SparkSession, tables: str) -> DataFrame:
+    return traffic.contact_coverage_by_day(logs_of(spark, tables))
+
+
+def midnight_crossing_sessions(spark: SparkSession, tables: str) -> DataFrame:
+    return traffic.midnight_crossing_sessions(logs_of(spark, tables))
+
+
+def intent_transitions(spark: SparkSession, tables: str) -> DataFrame:
+    return traffic.intent_transitions(logs_of(spark, tables))
+
+
+def hot_sessions(spark: SparkSession, tables: str) -> DataFrame:
+    return traffic.hot_sessions(logs_of(spark, tables))
+
+
+def session_turn_stats(spark: SparkSession, tables: str) -> DataFrame:
+    return traffic.session_turn_stats(logs_of(spark, tables))
+
+
+def unanswered_turns(spark: SparkSession, tables: str) -> DataFrame:
+    return traffic.unanswered_turns(logs_of(spark, tables))
+
+
+def sessions_without_intent(spark: SparkSession, tables: str) -> DataFrame:
+    return traffic.sessions_without_intent(logs_of(spark, tables))
+
+
+def business_line_switches(spark: SparkSession, tables: str) -> DataFrame:
+    return traffic.business_line_switches(logs_of(spark, tables))
+
+
+def revision_fallback_rates(spark: SparkSession, tables: str) -> DataFrame:
+    return traffic.revision_fallback_rates(logs_of(spark, tables))
+
+
+def long_sessions(spark: SparkSession, tables: str, min_seconds: int = 3600) -> DataFrame:
+    return traffic.long_sessions(logs_of(spark, tables), min_seconds)
+
+
+def bot_mode_usage(spark: SparkSession, tables: str) -> DataFrame:
+    return traffic.bot_mode_usage(logs_of(spark, tables))
+
+
+def origin_channel_mismatch(spark: SparkSession, tables: str) -> DataFrame:
+    return traffic.origin_channel_mismatch(logs_of(spark, tables))
+
+
+def kpi_rollup_by_line_channel(spark: SparkSession, tables: str) -> DataFrame:
+    return traffic.kpi_rollup_by_line_channel(logs_of(spark, tables))
+
+
+def fallback_before_transfer(spark: SparkSession, tables: str) -> DataFrame:
+    return traffic.fallback_before_transfer(logs_of(spark, tables))
+
+
+# ---- data quality ----------------------------------------------------------------------
+
+
+def session_id_anomalies(spark: SparkSession, tables: str) -> DataFrame:
+    return quality.session_id_anomalies(logs_of(spark, tables))
+
+
+def contact_format_check(spark: SparkSession, tables: str) -> DataFrame:
+    return quality.contact_format_check(logs_of(spark, tables))
+
+
+def report_column_profile(spark: SparkSession, tables: str, run_date: dt.date | str | None = None) -> DataFrame:
+    logs = logs_of(spark, tables)
+    return quality.report_column_profile(logs, _run_date(logs, run_date))
+
+
+def late_arrival_impact(spark: SparkSession, tables: str) -> DataFrame:
+    return quality.late_arrival_impact(logs_of(spark, tables))
+
+
+# ---- reporting table and ledger audits ----------------------------------------------
+
+
+def _target(spark: SparkSession, tables: str) -> DataFrame:
+    use_utc(spark)
+    return read_table(spark, tables, "session_reports")
+
+
+def _ledger(spark: SparkSession, tables: str) -> DataFrame:
+    use_utc(spark)
+    return read_table(spark, tables, "load_runs")
+
+
+def target_daily_counts(spark: SparkSession, tables: str) -> DataFrame:
+    return target_audit.target_daily_counts(_target(spark, tables))
+
+
+def target_duplicate_loads(spark: SparkSession, tables: str) -> DataFrame:
+    return target_audit.target_duplicate_loads(_target(spark, tables))
+
+
+def repair_target_rows(spark: SparkSession, tables: str) -> DataFrame:
+    return target_audit.repair_target_rows(_target(spark, tables))
+
+
+def target_day_reconcile(spark: SparkSession, tables: str, run_date: dt.date | str | None = None) -> DataFrame:
+    logs = logs_of(spark, tables)
+    return target_audit.target_day_reconcile(logs, _target(spark, tables), _run_date(logs, run_date))
+
+
+def load_run_status(spark: SparkSession, tables: str) -> DataFrame:
+    return target_audit.load_run_status(_ledger(spark, tables))
+
+
+def ledger_target_reconcile(spark: SparkSession, tables: str) -> DataFrame:
+    return target_audit.ledger_target_reconcile(_ledger(spark, tables), _target(spark, tables))
+
+
+def stranded_export_folders(spark: SparkSession, tables: str) -> DataFrame:
+    return target_audit.stranded_export_folders(_ledger(spark, tables), read_table(spark, tables, "export_files"))

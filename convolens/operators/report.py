@@ -29,12 +29,14 @@ def report_columns(
     keys: Sequence[str] = (),
     intent: str = "intent_filled",
     domain: str = "domain_filled",
+    extra: Sequence[str] = (),
 ) -> DataFrame:
     """Report rows from a session summary joined with the chosen turn's fills.
 
     `summary` carries the columns of operators.sessions.session_summary plus
     the filled intent and domain of the chosen turn.  `keys` other than
-    sessionid (for example run_date) are kept in front.
+    sessionid (for example run_date) are kept in front; `extra` names
+    summary columns (such as turns) or "duration_seconds" to keep at the end.
     """
     duracion = format_duration(duration_seconds("session_start", "session_end"))
     values = {
@@ -64,5 +66,9 @@ def report_columns(
         values[c] = F.lit(None)
     for c, v in CONSTANTS.items():
         values[c] = F.lit(v)
-    extra = [F.col(k) for k in keys if k != "sessionid"]
-    return summary.select(*extra, *[values[n].cast(t).alias(n) for n, t in REPORT_FIELDS])
+    front = [F.col(k) for k in keys if k != "sessionid"]
+    back = [
+        duration_seconds("session_start", "session_end").alias(c) if c == "duration_seconds" else F.col(c)
+        for c in extra
+    ]
+    return summary.select(*front, *[values[n].cast(t).alias(n) for n, t in REPORT_FIELDS], *back)

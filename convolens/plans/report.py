@@ -46,11 +46,17 @@ def filled_intents(turns: DataFrame, keys: list[str], chunk_seconds: int = DEFAU
     )
 
 
-def session_rows(turns: DataFrame, per_day: bool = True, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+def session_rows(
+    turns: DataFrame,
+    per_day: bool = True,
+    chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
+    extra: tuple[str, ...] = (),
+) -> DataFrame:
     """Report rows for flat turns (operators output of conform_turns).
 
     per_day=True groups by (run_date, sessionid) and keeps run_date in front;
-    per_day=False groups by sessionid over all the turns given.
+    per_day=False groups by sessionid over all the turns given.  `extra`
+    may add "turns" and "duration_seconds" after the report columns.
     """
     keys = keys_for(per_day)
     st = session_turns(turns, per_day)
@@ -59,7 +65,7 @@ def session_rows(turns: DataFrame, per_day: bool = True, chunk_seconds: int = DE
         F.col("entry_id").alias("chosen_entry_id"), "intent_filled", "domain_filled"
     )
     joined = summary.join(fills, on="chosen_entry_id", how="left")
-    return report_columns(joined, keys)
+    return report_columns(joined, keys, extra=extra)
 
 
 def session_report(logs: DataFrame, run_date: dt.date | str) -> DataFrame:
@@ -73,13 +79,13 @@ def session_report(logs: DataFrame, run_date: dt.date | str) -> DataFrame:
     return session_rows(turns, per_day=True).drop("run_date").orderBy(*report_order())
 
 
-def session_report_by_day(logs: DataFrame) -> DataFrame:
+def session_report_by_day(logs: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """The daily report of every day in the log at once (a backfill).
 
     A session crossing midnight yields one row per day, each from that day's
-    turns only.
+    turns only.  `extra` may add "turns" and "duration_seconds".
     """
-    return session_rows(conform_turns(logs), per_day=True)
+    return session_rows(conform_turns(logs), per_day=True, extra=extra)
 
 
 def session_report_span(logs: DataFrame) -> DataFrame:
