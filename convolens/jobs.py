@@ -368,3 +368,45 @@ def ledger_target_reconcile(spark: SparkSession, tables: str) -> DataFrame:
 
 def stranded_export_folders(spark: SparkSession, tables: str) -> DataFrame:
     return target_audit.stranded_export_folders(_ledger(spark, tables), read_table(spark, tables, "export_files"))
+
+
+# ---- raw inputs: export lines and export objects ------------------------------------
+
+from convolens.plans import exports as export_plans  # noqa: E402
+from convolens.plans import ingest as ingest_plans  # noqa: E402
+
+
+def _lines(spark: SparkSession, tables: str) -> DataFrame:
+    use_utc(spark)
+    return read_table(spark, tables, "log_lines")
+
+
+def ingest_log_lines(spark: SparkSession, tables: str) -> DataFrame:
+    return ingest_plans.ingest_log_lines(_lines(spark, tables))
+
+
+def quarantine_log_lines(spark: SparkSession, tables: str) -> DataFrame:
+    return ingest_plans.quarantine_log_lines(_lines(spark, tables))
+
+
+def payload_key_profile(spark: SparkSession, tables: str) -> DataFrame:
+    return ingest_plans.payload_key_profile(_lines(spark, tables))
+
+
+def parse_export_files(spark: SparkSession, tables: str) -> DataFrame:
+    use_utc(spark)
+    return export_plans.parse_export_files(read_table(spark, tables, "export_files"))
+
+
+def validate_export_files(spark: SparkSession, tables: str) -> DataFrame:
+    use_utc(spark)
+    return export_plans.validate_export_files(read_table(spark, tables, "export_files"))
+
+
+def reload_stranded_exports(spark: SparkSession, tables: str) -> DataFrame:
+    """Loads recoverable stranded exports into a copy of the reporting table; returns the rows."""
+    ws = Workspace(spark, tables, "reload")
+    exports = read_table(spark, tables, "export_files")
+    return load_plans.reload_stranded_exports(
+        spark, exports, ws.target, ws.ledger, f"{ws.root}/quarantine"
+    )

@@ -211,3 +211,34 @@ __all__ = [
     "load_projection",
     "merge_report_into_target",
 ]
+
+
+def reload_stranded_exports(
+    spark: SparkSession, exports: DataFrame, target: str, ledger: str, quarantine_path: str
+) -> DataFrame:
+    """Loads the export objects of runs whose insert failed and whose day never loaded.
+
+    Accepted records are appended to `target`; rejected ones are written with
+    their path and reason to `quarantine_path`; each recovered run gets a
+    SUCCEEDED ledger row for its day, so a second call finds nothing to do.
+    Returns the appended rows with their run_id.
+    """
+    from convolens.plans.exports import rejected_export_records, stranded_export_rows
+    from convolens.plans.target_audit import stranded_runs
+
+    ensure_checkpoint_dir(spark)
+    runs = stranded_runs(spark.table(ledger)).where("recoverable").select("run_id", "run_date").checkpoint()
+    rows = stranded_export_rows(spark.table(ledger), exports).checkpoint()
+    if rows.isEmpty() and runs.isEmpty():
+        return rows
+    append_rows(rows.select(*TARGET_COLUMNS), target)
+    files = exports.join(runs, "run_id", "left_semi")
+    rejected_export_records(files).write.mode("errorifexists").parquet(quarantine_path)
+    started = utc_now()
+    recovered = [
+        (f"{r.run_id}_reload", r.run_date, started, utc_now(), SUCCEEDED, None, None, None, f"reloaded {r.run_id}")
+        for r in runs.collect()
+    ]
+    if recovered:
+        spark.createDataFrame(recovered, LEDGER_SCHEMA).write.mode("append").insertInto(ledger)
+    return rows
