@@ -410,3 +410,75 @@ def reload_stranded_exports(spark: SparkSession, tables: str) -> DataFrame:
     return load_plans.reload_stranded_exports(
         spark, exports, ws.target, ws.ledger, f"{ws.root}/quarantine"
     )
+
+
+# ---- customers and estimates --------------------------------------------------------
+
+from convolens.plans import approx as approx_plans  # noqa: E402
+from convolens.plans import journeys as journey_plans  # noqa: E402
+
+
+def customer_journeys(spark: SparkSession, tables: str) -> DataFrame:
+    return journey_plans.customer_journeys(logs_of(spark, tables))
+
+
+def repeat_contact_rate(spark: SparkSession, tables: str) -> DataFrame:
+    return journey_plans.repeat_contact_rate(logs_of(spark, tables))
+
+
+def approx_daily_sessions(spark: SparkSession, tables: str) -> DataFrame:
+    return approx_plans.approx_daily_sessions(logs_of(spark, tables))
+
+
+def approx_duration_quantiles(spark: SparkSession, tables: str) -> DataFrame:
+    return approx_plans.approx_duration_quantiles(logs_of(spark, tables))
+
+
+def approx_top_intents(spark: SparkSession, tables: str) -> DataFrame:
+    return approx_plans.approx_top_intents(logs_of(spark, tables))
+
+
+def intent_from_utterance(spark: SparkSession, tables: str) -> DataFrame:
+    from convolens.plans.intent_model import intent_from_utterance as fill_intents
+
+    return fill_intents(logs_of(spark, tables))
+
+
+# ---- streams ------------------------------------------------------------------------
+
+
+def streaming_log_ingest(spark: SparkSession, tables: str) -> DataFrame:
+    """Streams the folder's raw lines through the ingest until caught up; returns the accepted rows."""
+    from convolens.streaming.ingest import run_ingest
+
+    use_utc(spark)
+    root = scratch_folder(spark, "stream-ingest")
+    return run_ingest(
+        spark, tables, f"{root}/entries", f"{root}/quarantine", f"{root}/checkpoint", glob="log_lines.parquet"
+    )
+
+
+def _entry_stream(spark: SparkSession, tables: str) -> DataFrame:
+    from convolens.streaming.reports import entry_stream
+
+    schema = read_table(spark, tables, "log_entries").schema
+    return entry_stream(spark, tables, schema, glob="log_entries.parquet")
+
+
+def streaming_session_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Streams the log into a continuously maintained per-day report; returns it once caught up."""
+    from convolens.schema import REPORT_COLUMNS
+    from convolens.streaming.reports import streaming_session_report as run
+
+    use_utc(spark)
+    out = run(spark, _entry_stream(spark, tables), scratch_folder(spark, "stream-report"))
+    return out.select("run_date", *[F.col(f"`{c}`") for c in REPORT_COLUMNS])
+
+
+def streaming_hourly_volume(spark: SparkSession, tables: str) -> DataFrame:
+    """Streams the log into continuously maintained hourly volumes; returns them once caught up."""
+    from convolens.streaming.reports import streaming_hourly_volume as run
+
+    use_utc(spark)
+    out = run(spark, _entry_stream(spark, tables), scratch_folder(spark, "stream-hourly"))
+    return out.select("run_date", "hour", "turns", "sessions")
