@@ -1,20 +1,15 @@
 """Reference SQL (DuckDB dialect) stating what some jobs return, used as test oracles.
 
-Each file computes one job's result by brute force over the raw tables,
-registered as views under their table names.  `{run_date}` and similar
-placeholders are filled with str.format.
+Each file computes one job's result by brute force, with plain windows over
+whole sessions, over the raw tables registered as views under their table
+names.  `{turns}` expands to the shared flat-turn CTEs (turns.sql), `{by_day}`
+to the daily report of every day, and `{run_date}` to a SQL date expression.
 """
 
 from __future__ import annotations
 
 from importlib import resources
 
-
-def load_sql(name: str, **params: object) -> str:
-    text = resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
-    return text.format(**params) if params else text
-
-
 # The latest day having a session turn: the default run date of the jobs.
 LATEST_LOG_DAY = (
     "(SELECT max(CAST(\"timestamp\" AS DATE)) FROM log_entries "
@@ -22,6 +17,23 @@ LATEST_LOG_DAY = (
 )
 
 
+def _read(name: str) -> str:
+    return resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+
+
 def day_literal(day: object) -> str:
     """A DuckDB date literal for a run_date placeholder."""
     return f"DATE '{day}'"
+
+
+def load_sql(name: str, run_date: str = LATEST_LOG_DAY) -> str:
+    """The oracle SQL of job `name`; run_date is a SQL date expression."""
+    turns = _read("turns").strip()
+    by_day = _read("session_report_by_day").format(turns=turns)
+    return _read(name).format(turns=turns, by_day=by_day, run_date=run_date)
+
+
+def available() -> list[str]:
+    """Names of the jobs that have an oracle."""
+    names = [p.name[:-4] for p in resources.files(__name__).iterdir() if p.name.endswith(".sql")]
+    return sorted(n for n in names if n != "turns")

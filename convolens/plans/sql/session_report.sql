@@ -1,96 +1,2 @@
--- One day's session report by brute force: plain windows over whole sessions.
-WITH t AS (
-  SELECT entry_id, "timestamp" AS ts, CAST("timestamp" AS DATE) AS run_date,
-         jsonPayload.session_attributes.sessionid AS sessionid,
-         resource.labels.configuration_name AS configuration_name,
-         jsonPayload.intent_information.intent_name AS intent_name,
-         nullif(jsonPayload.intent_information.intent_name, '') AS intent_value,
-         nullif(jsonPayload.intent_information.knowledge_domain, '') AS domain_value,
-         jsonPayload.intent_information.transactional_or_non_transactional AS trans,
-         jsonPayload.slot_type AS slot_type,
-         coalesce(jsonPayload.session_attributes.conversation_log, '') || ', user_say: '
-           || coalesce(jsonPayload.session_attributes.inputtranscript, '') || ', bot_say: '
-           || coalesce(jsonPayload.gemini_final_response.final_response, '') AS transcript,
-         jsonPayload.session_attributes.curp AS curp,
-         jsonPayload.session_attributes.correo AS correo,
-         jsonPayload.session_attributes.correoElectronico AS correoElectronico,
-         jsonPayload.session_attributes.correo_WA AS correo_WA,
-         jsonPayload.session_attributes.email AS email,
-         jsonPayload.session_attributes.telefono AS telefono,
-         jsonPayload.session_attributes.numeroCelular AS numeroCelular,
-         jsonPayload.session_attributes.phoneNumber AS phoneNumber,
-         jsonPayload.session_attributes.tel1 AS tel1,
-         jsonPayload.session_attributes.telefono1_WA AS telefono1_WA,
-         jsonPayload.session_attributes.telefonos AS telefonos,
-         jsonPayload.session_attributes.tels AS tels
-  FROM log_entries
-  WHERE jsonPayload.session_attributes.sessionid IS NOT NULL
-    AND CAST("timestamp" AS DATE) = {run_date}
-), f AS (
-  SELECT *,
-    coalesce(
-      last_value(intent_value IGNORE NULLS) OVER (PARTITION BY sessionid ORDER BY ts, entry_id
-        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
-      first_value(intent_value IGNORE NULLS) OVER (PARTITION BY sessionid ORDER BY ts, entry_id
-        ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)) AS intent_filled,
-    coalesce(
-      last_value(domain_value IGNORE NULLS) OVER (PARTITION BY sessionid ORDER BY ts, entry_id
-        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
-      first_value(domain_value IGNORE NULLS) OVER (PARTITION BY sessionid ORDER BY ts, entry_id
-        ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)) AS domain_filled,
-    row_number() OVER (PARTITION BY sessionid ORDER BY length(transcript) DESC, ts DESC, entry_id ASC) AS pick,
-    min(ts) OVER (PARTITION BY sessionid) AS s_start,
-    max(ts) OVER (PARTITION BY sessionid) AS s_end,
-    bool_or(slot_type IS NOT NULL) OVER (PARTITION BY sessionid) AS has_slot,
-    first_value(curp IGNORE NULLS) OVER e AS f_curp,
-    first_value(correo IGNORE NULLS) OVER e AS f_correo,
-    first_value(correoElectronico IGNORE NULLS) OVER e AS f_correoElectronico,
-    first_value(correo_WA IGNORE NULLS) OVER e AS f_correo_WA,
-    first_value(email IGNORE NULLS) OVER e AS f_email,
-    first_value(telefono IGNORE NULLS) OVER e AS f_telefono,
-    first_value(numeroCelular IGNORE NULLS) OVER e AS f_numeroCelular,
-    first_value(phoneNumber IGNORE NULLS) OVER e AS f_phoneNumber,
-    first_value(tel1 IGNORE NULLS) OVER e AS f_tel1,
-    first_value(telefono1_WA IGNORE NULLS) OVER e AS f_telefono1_WA,
-    first_value(telefonos IGNORE NULLS) OVER e AS f_telefonos,
-    first_value(tels IGNORE NULLS) OVER e AS f_tels
-  FROM t
-  WINDOW e AS (PARTITION BY sessionid ORDER BY entry_id ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
-), c AS (
-  SELECT *,
-    coalesce(f_telefono, f_numeroCelular, f_phoneNumber, f_tel1, f_telefono1_WA, f_telefonos, f_tels) AS phone,
-    date_sub('second', s_start, s_end) AS secs
-  FROM f WHERE pick = 1
-)
-SELECT
-  s_start AS "timestamp",
-  sessionid,
-  configuration_name AS lineanegocio,
-  intent_filled AS motivoinicial,
-  transcript AS respuesta,
-  CASE WHEN has_slot THEN 'transactional' ELSE trans END AS transacciondurantellamada,
-  intent_name AS nombretransaccion,
-  'No' AS concluyeenvoice,
-  CASE WHEN intent_name = 'asesorEnLinea' THEN 'Si' ELSE '' END AS transferenciaasesor,
-  CAST(NULL AS VARCHAR) AS datollave,
-  CASE WHEN contains(sessionid, 'whatsapp:') THEN 'whatsapp'
-       WHEN contains(sessionid, 'us-east-1') THEN 'text' ELSE 'speech' END AS canal,
-  CAST(NULL AS VARCHAR) AS tramiteseleccionado,
-  CAST(NULL AS VARCHAR) AS tramiteaccion,
-  domain_filled AS intentprevio,
-  CAST(NULL AS VARCHAR) AS isfallback,
-  CASE WHEN intent_filled = 'FallbackIntent' THEN 'Yes' END AS fallbackmessage,
-  CAST(NULL AS VARCHAR) AS isderivacion,
-  printf('%02d:%02d:%02d', secs // 3600, (secs % 3600) // 60, secs % 60) AS duracion,
-  printf('%02d:%02d:%02d', secs // 3600, (secs % 3600) // 60, secs % 60) AS tiempo_por_sesion,
-  strftime(s_end, '%H:%M:%S') AS horafinal,
-  '0' AS __index_level_0__,
-  CAST(NULL AS VARCHAR) AS prestamoend,
-  CAST(NULL AS VARCHAR) AS flujoterminado,
-  f_curp AS curp,
-  coalesce(f_correo, f_correoElectronico, f_correo_WA, f_email) AS correo,
-  CASE WHEN (phone IS NULL OR phone = '') AND starts_with(sessionid, 'whatsapp:')
-       THEN replace(sessionid, 'whatsapp:', '') ELSE phone END AS telefono,
-  CAST(year(s_start) AS INTEGER) AS "year",
-  CAST(month(s_start) AS INTEGER) AS "month"
-FROM c
+-- One day's session report: the daily report of that day, without run_date.
+SELECT * EXCLUDE (run_date, n_turns, secs) FROM ({by_day}) WHERE run_date = {run_date}
