@@ -73,7 +73,9 @@ def session_scan(
         chunk_aggs.append(F.min_by(c, present).alias(f"_first_{c}"))
     for f in flags:
         chunk_aggs.append(F.count(F.when(F.col(f), 1)).alias(f"_n_{f}"))
-    chunks = base.groupBy(*keys, "_chunk").agg(*chunk_aggs)
+    # Aggregated from the windowed rows, which are already partitioned by
+    # (keys, chunk): no second shuffle and no second scan of the input.
+    chunks = local.groupBy(*keys, "_chunk").agg(*chunk_aggs)
 
     wc = Window.partitionBy(*keys).orderBy("_chunk")
     prior = wc.rowsBetween(Window.unboundedPreceding, -1)

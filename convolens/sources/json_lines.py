@@ -54,40 +54,61 @@ def parse_timestamp(text: Column) -> Column:
 
 
 def parsed_lines(lines: DataFrame) -> DataFrame:
-    """Lines with `obj` (the parsed object or null), `ts` and `reason` (null when accepted)."""
-    cleaned = clean_line(F.col("value"))
-    obj = as_object(cleaned)
-    ts_text = get_ci(obj, "timestamp")
-    ts = F.when(ts_text.rlike(r"^\d{4}-\d{2}-\d{2}"), parse_timestamp(ts_text))
+    """Lines with `obj` (the parsed object or null), `ts` and `reason` (null when accepted).
+
+    The cleaned text and the parsed object are separate projections so that
+    each is computed once per line and then referenced by column.
+    """
+    cleaned = lines.select("*", clean_line(F.col("value")).alias("_clean"))
+    parsed = cleaned.select("*", as_object(F.col("_clean")).alias("obj"))
+    ts_text = get_ci(F.col("obj"), "timestamp")
+    with_ts = parsed.select("*", F.when(ts_text.rlike(r"^\d{4}-\d{2}-\d{2}"), parse_timestamp(ts_text)).alias("ts"))
     reason = (
-        F.when(F.col("value").isNull() | (cleaned == ""), F.lit("empty"))
-        .when(obj.isNull(), F.lit("malformed"))
-        .when(ts.isNull(), F.lit("bad_timestamp"))
+        F.when(F.col("value").isNull() | (F.col("_clean") == ""), F.lit("empty"))
+        .when(F.col("obj").isNull(), F.lit("malformed"))
+        .when(F.col("ts").isNull(), F.lit("bad_timestamp"))
     )
-    return lines.select("*", obj.alias("obj"), ts.alias("ts"), reason.alias("reason"))
+    return with_ts.select(*lines.columns, "obj", "ts", reason.alias("reason"))
 
 
 # Flat columns of an ingested line, beside those of a flat turn.
 INGEST_HEADER = ["line_id", "insert_id", "receive_timestamp", "severity", "timestamp"]
 
 
-def ingest_columns() -> list[Column]:
-    obj = F.col("obj")
+def _parents() -> dict[str, str]:
+    """Every nested object path the flat columns read from, parents first."""
+    out: dict[str, str] = {}
+    for _, path in TURN_PATHS:
+        parts = path.split(".")
+        for i in range(1, len(parts)):
+            prefix = ".".join(parts[:i])
+            out.setdefault(prefix, f"_o{len(out)}")
+    return out
+
+
+def ingest_lines(lines: DataFrame) -> DataFrame:
+    """Accepted lines as flat typed log entries (repeated lines stay).
+
+    Each nested object is parsed once into its own column, level by level,
+    and the leaves are then read from those columns.
+    """
+    parents = _parents()
+    df = parsed_lines(lines).where(F.col("reason").isNull())
+    for prefix, col in parents.items():
+        head, _, last = prefix.rpartition(".")
+        holder = F.col(parents[head]) if head else F.col("obj")
+        df = df.withColumn(col, as_object(get_ci(holder, last)))
     cols = [
         F.col("line_id"),
-        path_value(obj, "insertId").alias("insert_id"),
-        parse_timestamp(path_value(obj, "receiveTimestamp")).alias("receive_timestamp"),
-        path_value(obj, "severity").alias("severity"),
+        get_ci(F.col("obj"), "insertId").alias("insert_id"),
+        parse_timestamp(get_ci(F.col("obj"), "receiveTimestamp")).alias("receive_timestamp"),
+        get_ci(F.col("obj"), "severity").alias("severity"),
         F.col("ts").alias("timestamp"),
     ]
     for name, path in TURN_PATHS:
-        cols.append(path_value(obj, path).alias(name))
-    return cols
-
-
-def ingest_lines(lines: DataFrame) -> DataFrame:
-    """Accepted lines as flat typed log entries (repeated lines stay)."""
-    return parsed_lines(lines).where(F.col("reason").isNull()).select(*ingest_columns())
+        head, _, last = path.rpartition(".")
+        cols.append(get_ci(F.col(parents[head]), last).alias(name))
+    return df.select(*cols)
 
 
 def quarantine_lines(lines: DataFrame) -> DataFrame:

@@ -50,7 +50,9 @@ def day_refresher(
         if keep_columns:
             landed = landed.select(*keep_columns, "run_date", "batch_id")
         _dynamic_overwrite(landed, landing, ["run_date", "batch_id"])
-        days = [r.run_date for r in landed.select("run_date").distinct().collect() if r.run_date is not None]
+        # The batch's days, read back from its own landing partitions.
+        this_batch = spark.read.parquet(landing).where(F.col("batch_id") == F.lit(batch_id))
+        days = [r.run_date for r in this_batch.select("run_date").distinct().collect() if r.run_date is not None]
         if not days:
             return
         wanted = spark.createDataFrame([(d,) for d in days], "run_date date")
