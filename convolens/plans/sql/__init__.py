@@ -30,10 +30,38 @@ def load_sql(name: str, run_date: str = LATEST_LOG_DAY) -> str:
     """The oracle SQL of job `name`; run_date is a SQL date expression."""
     turns = _read("turns").strip()
     by_day = _read("session_report_by_day").format(turns=turns)
-    return _read(name).format(turns=turns, by_day=by_day, run_date=run_date)
+    on_time_turns = turns.replace(
+        "FROM log_entries", "FROM log_entries WHERE receiveTimestamp < CAST(CAST(\"timestamp\" AS DATE) + 1 AS TIMESTAMP)"
+    )
+    by_day_on_time = _read("session_report_by_day").format(turns=on_time_turns)
+    projection = _read("load_projection").format(by_day=by_day, run_date=run_date)
+    return _read(name).format(
+        turns=turns, by_day=by_day, by_day_on_time=by_day_on_time, projection=projection, run_date=run_date
+    )
 
 
 def available() -> list[str]:
     """Names of the jobs that have an oracle."""
     names = [p.name[:-4] for p in resources.files(__name__).iterdir() if p.name.endswith(".sql")]
     return sorted(n for n in names if n != "turns")
+
+
+# Jobs whose result must equal another job's, and so share its SQL.
+SAME_RESULT_AS = {
+    "export_report_csv": "session_report",
+    "daily_load": "load_projection",
+    "daily_load_keep_timings": "load_projection_with_timings",
+    "daily_load_replace_day": "load_projection",
+    "streaming_session_report": "session_report_by_day",
+    "streaming_hourly_volume": "hourly_turn_volume",
+}
+
+
+def oracle_for(job: str) -> str:
+    """The SQL stating job `job`'s result."""
+    return load_sql(SAME_RESULT_AS.get(job, job))
+
+
+def jobs_with_oracle() -> list[str]:
+    own = [n for n in available() if n != "load_projection_with_timings"]
+    return sorted(own + list(SAME_RESULT_AS))
