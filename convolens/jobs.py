@@ -145,18 +145,24 @@ def late_entries(spark: SparkSession, tables: str) -> DataFrame:
 
 
 class Workspace:
-    """Writable copies of the reporting table and the run ledger for one job run."""
+    """Writable copies of the reporting table and the run ledger for one job run.
 
-    def __init__(self, spark: SparkSession, tables: str, purpose: str):
+    The given tables are inputs and are never written; a job that loads
+    works on copies.  An append does not depend on what the table already
+    holds, so plain loads start from empty copies (copy=False).
+    """
+
+    def __init__(self, spark: SparkSession, tables: str, purpose: str, copy: bool = True):
         self.spark = spark
         self.root = scratch_folder(spark, purpose)
         tag = uuid.uuid4().hex[:12]
         self.target = create_target(spark, f"session_reports_{tag}", f"{self.root}/session_reports")
         self.ledger = create_ledger(spark, f"load_runs_{tag}", f"{self.root}/load_runs")
         self.exports = f"{self.root}/exports"
-        append_rows(read_table(spark, tables, "session_reports"), self.target)
-        runs = read_table(spark, tables, "load_runs")
-        runs.select(*spark.table(self.ledger).columns).write.mode("append").insertInto(self.ledger)
+        if copy:
+            append_rows(read_table(spark, tables, "session_reports"), self.target)
+            runs = read_table(spark, tables, "load_runs")
+            runs.select(*spark.table(self.ledger).columns).write.mode("append").insertInto(self.ledger)
 
 
 def load_projection(spark: SparkSession, tables: str, run_date: dt.date | str | None = None) -> DataFrame:
@@ -167,7 +173,7 @@ def load_projection(spark: SparkSession, tables: str, run_date: dt.date | str |
 def _daily_load(spark, tables, run_date, blank_timings=True, replace=False) -> tuple[Workspace, DataFrame, dt.date]:
     logs = logs_of(spark, tables)
     day = _run_date(logs, run_date)
-    ws = Workspace(spark, tables, "daily-load")
+    ws = Workspace(spark, tables, "daily-load", copy=replace)
     rows = load_plans.daily_load(
         spark, logs, ws.target, ws.exports, ws.ledger, day, blank_timings=blank_timings, replace=replace
     )

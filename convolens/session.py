@@ -18,14 +18,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Read from ``spark.checkpoint.dir`` or the context's checkpoint directory;
     jobs that cut lineage or keep streaming progress put their files under it.
+    Where neither is set, a folder inside the session's warehouse directory
+    (which a cluster keeps on shared storage) is used.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "no checkpoint folder: set spark.checkpoint.dir to a folder every executor can reach"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = f"{warehouse.rstrip('/')}/_convolens_checkpoints"
     return root.rstrip("/")
 
 

@@ -127,12 +127,21 @@ def filter_day(df: DataFrame, run_date: dt.date | str, ts: str = "timestamp") ->
     return df.where((col >= lo) & (col < hi))
 
 
-def extract_day(logs: DataFrame, run_date: dt.date | str) -> DataFrame:
-    """The daily extract: the nested log rows of one calendar day."""
+def extract_day(logs: DataFrame, run_date: dt.date | str, day_column: str | None = None) -> DataFrame:
+    """The daily extract: the nested log rows of one calendar day.
+
+    The filter is a range on the raw timestamp, which Parquet uses to skip
+    row groups.  When the table is also partitioned by a date column, name
+    it as `day_column` so that whole partitions are pruned; rows are still
+    selected by their own timestamp, so a partition that holds entries of a
+    neighbouring day (a log partitioned by arrival) is read with both days.
+    """
     ts_field = _find_field(logs.schema, "timestamp")
     if ts_field is None:
         raise ValueError("log table has no timestamp column")
-    if isinstance(ts_field.dataType, T.TimestampNTZType):
-        return filter_day(logs, run_date, ts_field.name)
     day = run_date if isinstance(run_date, dt.date) else dt.date.fromisoformat(str(run_date))
+    if day_column is not None:
+        logs = logs.where(F.col(day_column).between(F.lit(day - dt.timedelta(days=1)), F.lit(day + dt.timedelta(days=1))))
+    if isinstance(ts_field.dataType, T.TimestampNTZType):
+        return filter_day(logs, day, ts_field.name)
     return logs.where(day_of(to_utc_naive(F.col(ts_field.name), ts_field.dataType)) == F.lit(day))
