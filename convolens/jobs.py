@@ -488,3 +488,8 @@ def streaming_hourly_volume(spark: SparkSession, tables: str) -> DataFrame:
     use_utc(spark)
     out = run(spark, _entry_stream(spark, tables), scratch_folder(spark, "stream-hourly"))
     return out.select("run_date", "hour", "turns", "sessions")
+
+
+def load_run_durations(spark: SparkSession, tables: str) -> DataFrame:
+    """Per day, how long the load runs took (from the run ledger)."""
+    return target_audit.load_run_durations(_ledger(spark, tables))

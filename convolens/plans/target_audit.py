@@ -143,3 +143,24 @@ def stranded_export_folders(ledger: DataFrame, exports: DataFrame) -> DataFrame:
         "run_id", "run_date", "state", "failed_step", F.coalesce("files", F.lit(0)).cast("long").alias("files"),
         "recoverable",
     )
+
+
+def load_run_durations(ledger: DataFrame) -> DataFrame:
+    """Per run_date: runs, finished runs, and how long finished runs took.
+
+    Durations are whole seconds from started_at to finished_at; rows per
+    second uses rows_extracted of finished runs.  A watch on the load job's
+    own cost as volumes grow.
+    """
+    from convolens.functions.time import duration_seconds
+
+    done = F.col("finished_at").isNotNull()
+    secs = F.when(done, duration_seconds("started_at", "finished_at"))
+    rate = F.when(done & (secs > 0), F.col("rows_extracted") / secs)
+    return ledger.groupBy("run_date").agg(
+        F.count(F.lit(1)).alias("runs"),
+        F.count(F.when(done, 1)).alias("finished_runs"),
+        F.avg(secs).alias("avg_seconds"),
+        F.max(secs).alias("max_seconds"),
+        F.avg(rate).alias("avg_rows_per_second"),
+    )
