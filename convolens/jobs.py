@@ -2,8 +2,9 @@
 
 Each job takes a SparkSession and `tables`, a folder holding one Parquet
 dataset per table (`log_entries.parquet`, `session_reports.parquet`, ...),
-and returns a DataFrame.  Jobs with a `run_date` default to the latest day
-that has session turns in the log, the snapshot's "today".  Jobs that write
+and returns a DataFrame.  Jobs with a `run_date` default to the latest
+complete day of the log: the last day with session turns that later turns
+follow (a daily run processes a day once it is over).  Jobs that write
 (loads, exports, streams) work on copies under a new folder inside the
 session's shared checkpoint folder and never modify `tables`.
 """
@@ -16,7 +17,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from convolens.plans import approx as approx_plans
+from convolens.plans import exports as export_plans
+from convolens.plans import ingest as ingest_plans
+from convolens.plans import journeys as journey_plans
 from convolens.plans import load as load_plans
+from convolens.plans import quality, target_audit, traffic
 from convolens.plans import report as report_plans
 from convolens.plans import steps
 from convolens.schema import REPORT_SCHEMA
@@ -37,16 +43,25 @@ def logs_of(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "log_entries")
 
 
-def latest_log_day(logs: DataFrame) -> dt.date | None:
-    """The latest calendar day having a turn with a session id."""
-    row = logs.where(session_id(logs).isNotNull()).agg(F.max(F.to_date("timestamp")).alias("d")).first()
-    return row.d if row else None
+def latest_complete_day(logs: DataFrame) -> dt.date | None:
+    """The latest day with session turns that later turns follow.
+
+    The log's last day may still be filling up; the day before it is the
+    latest one known to be over.  With a single day, that day.  One small
+    aggregation over the day of each session turn.
+    """
+    days = logs.where(session_id(logs).isNotNull()).select(F.to_date("timestamp").alias("d"))
+    top = days.agg(F.max("d").alias("last")).first()
+    if top is None or top.last is None:
+        return None
+    before = days.where(F.col("d") < F.lit(top.last)).agg(F.max("d").alias("d")).first()
+    return before.d if before is not None and before.d is not None else top.last
 
 
 def _run_date(logs: DataFrame, run_date: dt.date | str | None) -> dt.date:
     if run_date is not None:
         return run_date if isinstance(run_date, dt.date) else dt.date.fromisoformat(str(run_date))
-    day = latest_log_day(logs)
+    day = latest_complete_day(logs)
     if day is None:
         raise ValueError("the log has no session turns")
     return day
@@ -71,7 +86,7 @@ def session_report_span(spark: SparkSession, tables: str) -> DataFrame:
 def session_report_as_of(
     spark: SparkSession, tables: str, run_date: dt.date | str | None = None, cutoff: str | None = None
 ) -> DataFrame:
-    """Defaults: the latest day, as a same-day run at its closing midnight saw it."""
+    """Defaults: the latest complete day, as a same-day run at its closing midnight saw it."""
     logs = logs_of(spark, tables)
     day = _run_date(logs, run_date)
     cut = cutoff or (dt.datetime.combine(day, dt.time()) + dt.timedelta(days=1)).isoformat(sep=" ")
@@ -223,12 +238,8 @@ def export_report_csv(spark: SparkSession, tables: str, run_date: dt.date | str
     return read_csv(spark, path, REPORT_SCHEMA)
 
 
-
-
 # ---- dashboards over sessions and turns ---------------------------------------------
 
-from convolens.plans import quality, target_audit, traffic  # noqa: E402
-
 
 def daily_channel_summary(spark: SparkSession, tables: str) -> DataFrame:
     return traffic.daily_channel_summary(logs_of(spark, tables))
@@ -378,9 +389,6 @@ def stranded_export_folders(spark: SparkSession, tables: str) -> DataFrame:
 
 # ---- raw inputs: export lines and export objects ------------------------------------
 
-from convolens.plans import exports as export_plans  # noqa: E402
-from convolens.plans import ingest as ingest_plans  # noqa: E402
-
 
 def _lines(spark: SparkSession, tables: str) -> DataFrame:
     use_utc(spark)
@@ -420,9 +428,6 @@ def reload_stranded_exports(spark: SparkSession, tables: str) -> DataFrame:
 
 # ---- customers and estimates --------------------------------------------------------
 
-from convolens.plans import approx as approx_plans  # noqa: E402
-from convolens.plans import journeys as journey_plans  # noqa: E402
-
 
 def customer_journeys(spark: SparkSession, tables: str) -> DataFrame:
     return journey_plans.customer_journeys(logs_of(spark, tables))

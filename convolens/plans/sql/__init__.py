@@ -10,10 +10,12 @@ from __future__ import annotations
 
 from importlib import resources
 
-# The latest day having a session turn: the default run date of the jobs.
-LATEST_LOG_DAY = (
-    "(SELECT max(CAST(\"timestamp\" AS DATE)) FROM log_entries "
-    "WHERE jsonPayload.session_attributes.sessionid IS NOT NULL)"
+# The jobs' default run date: the latest day with session turns that later
+# turns follow (the last day itself when there is only one).
+DEFAULT_RUN_DAY = (
+    "(WITH days AS (SELECT DISTINCT CAST(\"timestamp\" AS DATE) AS d FROM log_entries "
+    "WHERE jsonPayload.session_attributes.sessionid IS NOT NULL) "
+    "SELECT coalesce(max(d) FILTER (WHERE d < (SELECT max(d) FROM days)), max(d)) FROM days)"
 )
 
 
@@ -26,7 +28,7 @@ def day_literal(day: object) -> str:
     return f"DATE '{day}'"
 
 
-def load_sql(name: str, run_date: str = LATEST_LOG_DAY) -> str:
+def load_sql(name: str, run_date: str = DEFAULT_RUN_DAY) -> str:
     """The oracle SQL of job `name`; run_date is a SQL date expression."""
     turns = _read("turns").strip()
     by_day = _read("session_report_by_day").format(turns=turns)
