@@ -3,7 +3,9 @@
 Each file computes one job's result by brute force, with plain windows over
 whole sessions, over the raw tables registered as views under their table
 names.  `{turns}` expands to the shared flat-turn CTEs (turns.sql), `{by_day}`
-to the daily report of every day, and `{run_date}` to a SQL date expression.
+to the daily report of every day (`{by_day_on_time}`: from entries received
+before their day ended; `{by_day_as_of}`: from entries received before the
+run date's closing midnight), and `{run_date}` to a SQL date expression.
 """
 
 from __future__ import annotations
@@ -36,9 +38,18 @@ def load_sql(name: str, run_date: str = DEFAULT_RUN_DAY) -> str:
         "FROM log_entries", "FROM log_entries WHERE receiveTimestamp < CAST(CAST(\"timestamp\" AS DATE) + 1 AS TIMESTAMP)"
     )
     by_day_on_time = _read("session_report_by_day").format(turns=on_time_turns)
+    as_of_turns = turns.replace(
+        "FROM log_entries", f"FROM log_entries WHERE receiveTimestamp < CAST({run_date} + 1 AS TIMESTAMP)"
+    )
+    by_day_as_of = _read("session_report_by_day").format(turns=as_of_turns)
     projection = _read("load_projection").format(by_day=by_day, run_date=run_date)
     return _read(name).format(
-        turns=turns, by_day=by_day, by_day_on_time=by_day_on_time, projection=projection, run_date=run_date
+        turns=turns,
+        by_day=by_day,
+        by_day_on_time=by_day_on_time,
+        by_day_as_of=by_day_as_of,
+        projection=projection,
+        run_date=run_date,
     )
 
 
