@@ -119,8 +119,9 @@ def session_scan(
         chunk_aggs.append(F.min_by(c, present).alias(f"_first_{c}"))
     for f in flags:
         chunk_aggs.append(F.count(F.when(F.col(f), 1)).alias(f"_n_{f}"))
-    # Aggregated from the windowed rows, which are already partitioned by
-    # (keys, chunk): no second shuffle and no second scan of the input.
+    # The summary needs none of the window's columns, so Catalyst prunes the
+    # window from this branch: it reads the narrow input again and combines
+    # each chunk map-side before its (small) shuffle.
     chunks = local.groupBy(*keys, "_chunk").agg(*chunk_aggs)
 
     wc = Window.partitionBy(*keys).orderBy("_chunk")
