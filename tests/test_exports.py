@@ -49,3 +49,22 @@ def test_positional_header(spark):
     names = REPORT_COLUMNS[:20] + ["prestamoend", "flujoterminado", "year", "month"]
     v = validate_export_files(_exports(spark, [",".join(names) + "\n"])).first()
     assert (v.header_columns, v.positional_ok, v.records, v.complete) == (24, True, 0, True)
+
+
+def test_split_agrees_with_csv_module_on_real_exports(data_dir):
+    import csv
+    import io
+    import itertools
+    import os
+
+    import pyarrow.parquet as pq
+
+    bodies = pq.read_table(os.path.join(data_dir, "sf0.01", "export_files.parquet"), columns=["body"]).column(0)
+    checked = 0
+    for body in bodies.to_pylist():
+        ours = [r for r in split_records(body) if r[1]]
+        reader = csv.reader(io.StringIO(body, newline=""), strict=True)
+        theirs = list(itertools.islice(reader, len(ours)))
+        assert [[f or "" for f in fields] for fields, _ in ours] == theirs
+        checked += len(ours)
+    assert checked > 0
