@@ -126,3 +126,10 @@ def test_day_filter_is_pushed_to_scan(spark, scratch, capsys):
     plan = capsys.readouterr().out
     assert "PushedFilters: [IsNotNull(timestamp), GreaterThanOrEqual(timestamp" in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_repeated_deliveries_do_not_change_the_report(spark):
+    copies = [dict(r, entry_id=r["entry_id"] + 100) for r in GOLDEN if r["entry_id"] in (1, 3, 6, 7, 11)]
+    base = session_report(log_frame(spark, GOLDEN), "2024-01-15").collect()
+    doubled = session_report(log_frame(spark, GOLDEN + copies), "2024-01-15").collect()
+    assert base == doubled
