@@ -47,15 +47,14 @@ def latest_complete_day(logs: DataFrame) -> dt.date | None:
     """The latest day with session turns that later turns follow.
 
     The log's last day may still be filling up; the day before it is the
-    latest one known to be over.  With a single day, that day.  One small
-    aggregation over the day of each session turn.
+    latest one known to be over.  With a single day, that day.  One pass:
+    the distinct days (one row per calendar day) and the top two of them.
     """
-    days = logs.where(session_id(logs).isNotNull()).select(F.to_date("timestamp").alias("d"))
-    top = days.agg(F.max("d").alias("last")).first()
-    if top is None or top.last is None:
+    days = logs.where(session_id(logs).isNotNull()).select(F.to_date("timestamp").alias("d")).distinct()
+    top = [r.d for r in days.orderBy(F.col("d").desc()).limit(2).collect()]
+    if not top:
         return None
-    before = days.where(F.col("d") < F.lit(top.last)).agg(F.max("d").alias("d")).first()
-    return before.d if before is not None and before.d is not None else top.last
+    return top[1] if len(top) == 2 else top[0]
 
 
 def _run_date(logs: DataFrame, run_date: dt.date | str | None) -> dt.date:
