@@ -39,6 +39,7 @@ def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
 
 
 def logs_of(spark: SparkSession, tables: str) -> DataFrame:
+    """The log table of the folder, in a UTC session."""
     use_utc(spark)
     return read_table(spark, tables, "log_entries")
 
@@ -70,15 +71,18 @@ def _run_date(logs: DataFrame, run_date: dt.date | str | None) -> dt.date:
 
 
 def session_report(spark: SparkSession, tables: str, run_date: dt.date | str | None = None) -> DataFrame:
+    """One day's session report from nested log entries, newest session first."""
     logs = logs_of(spark, tables)
     return report_plans.session_report(logs, _run_date(logs, run_date))
 
 
 def session_report_by_day(spark: SparkSession, tables: str) -> DataFrame:
+    """The daily report of every day in the log at once (a backfill)."""
     return report_plans.session_report_by_day(logs_of(spark, tables))
 
 
 def session_report_span(spark: SparkSession, tables: str) -> DataFrame:
+    """One row per session over the whole log, whatever the days it spans."""
     return report_plans.session_report_span(logs_of(spark, tables))
 
 
@@ -93,56 +97,69 @@ def session_report_as_of(
 
 
 def flatten_turns(spark: SparkSession, tables: str) -> DataFrame:
+    """One flat turn per log entry (repeated deliveries included), 26 columns."""
     return steps.flatten_turns(logs_of(spark, tables))
 
 
 def filter_run_day(spark: SparkSession, tables: str, run_date: dt.date | str | None = None) -> DataFrame:
+    """The day's entries by event time (late arrivals count for their own day)."""
     logs = logs_of(spark, tables)
     return steps.filter_run_day(logs, _run_date(logs, run_date))
 
 
 def drop_null_sessions(spark: SparkSession, tables: str) -> DataFrame:
+    """Entries that carry a session id; '' and blank ids are kept as they are."""
     return steps.drop_null_sessions(logs_of(spark, tables))
 
 
 def session_bounds(spark: SparkSession, tables: str) -> DataFrame:
+    """Start, end, duration and calendar fields of every session on every day."""
     return steps.session_bounds(logs_of(spark, tables))
 
 
 def slot_marked_sessions(spark: SparkSession, tables: str) -> DataFrame:
+    """Per session and day: whether any turn asked for a slot."""
     return steps.slot_marked_sessions(logs_of(spark, tables))
 
 
 def fill_intent_forward(spark: SparkSession, tables: str) -> DataFrame:
+    """Per turn: last known intent and domain at or before it within its session and day."""
     return steps.fill_intent_forward(logs_of(spark, tables))
 
 
 def fill_intent_backward(spark: SparkSession, tables: str) -> DataFrame:
+    """Per turn: forward fill, then leading gaps from the session's first known value."""
     return steps.fill_intent_backward(logs_of(spark, tables))
 
 
 def session_transcripts(spark: SparkSession, tables: str) -> DataFrame:
+    """Each entry's transcript text and its length in code points."""
     return steps.session_transcripts(logs_of(spark, tables))
 
 
 def representative_turn(spark: SparkSession, tables: str) -> DataFrame:
+    """The turn chosen to represent each session and day."""
     return steps.representative_turn(logs_of(spark, tables))
 
 
 def resolve_contacts(spark: SparkSession, tables: str) -> DataFrame:
+    """One personal id, e-mail and phone per session and day."""
     return steps.resolve_contacts(logs_of(spark, tables))
 
 
 def classify_channel(spark: SparkSession, tables: str) -> DataFrame:
+    """Each distinct session id with its channel."""
     return steps.classify_channel_of_sessions(logs_of(spark, tables))
 
 
 def order_report(spark: SparkSession, tables: str, run_date: dt.date | str | None = None) -> DataFrame:
+    """Positions of a day's report rows in published order (newest start first)."""
     logs = logs_of(spark, tables)
     return steps.order_report(logs, _run_date(logs, run_date))
 
 
 def count_rows_by_day(spark: SparkSession, tables: str) -> DataFrame:
+    """Per calendar day: entries, distinct insert ids and distinct session ids."""
     return steps.count_rows_by_day(logs_of(spark, tables))
 
 
@@ -152,6 +169,7 @@ def dedupe_log_entries(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def late_entries(spark: SparkSession, tables: str) -> DataFrame:
+    """Entries received at or after the midnight that ended their day."""
     return steps.late_entries(logs_of(spark, tables))
 
 
@@ -180,6 +198,7 @@ class Workspace:
 
 
 def load_projection(spark: SparkSession, tables: str, run_date: dt.date | str | None = None) -> DataFrame:
+    """One day's session report from nested log entries, newest session first."""
     logs = logs_of(spark, tables)
     return load_plans.load_projection(report_plans.session_report(logs, _run_date(logs, run_date)))
 
@@ -200,6 +219,7 @@ def daily_load(spark: SparkSession, tables: str, run_date: dt.date | str | None
 
 
 def daily_load_keep_timings(spark: SparkSession, tables: str, run_date: dt.date | str | None = None) -> DataFrame:
+    """The daily load keeping duration and end time; returns the rows gained."""
     return _daily_load(spark, tables, run_date, blank_timings=False)[1]
 
 
@@ -241,86 +261,107 @@ def export_report_csv(spark: SparkSession, tables: str, run_date: dt.date | str
 
 
 def daily_channel_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """Per day and channel: sessions, turns, mean duration, transfers, fallbacks."""
     return traffic.daily_channel_summary(logs_of(spark, tables))
 
 
 def daily_intent_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Sessions per day and initial reason (null reason is its own group)."""
     return traffic.daily_intent_counts(logs_of(spark, tables))
 
 
 def top_intents_by_line(spark: SparkSession, tables: str) -> DataFrame:
+    """The k most frequent session reasons of each business line over the whole log."""
     return traffic.top_intents_by_line(logs_of(spark, tables))
 
 
 def fallback_rate_by_day(spark: SparkSession, tables: str) -> DataFrame:
+    """Share of each day's sessions whose reason is the fallback intent."""
     return traffic.fallback_rate_by_day(logs_of(spark, tables))
 
 
 def transfer_rate_by_line(spark: SparkSession, tables: str) -> DataFrame:
+    """Share of sessions handed to an agent, per business line."""
     return traffic.transfer_rate_by_line(logs_of(spark, tables))
 
 
 def duration_percentiles(spark: SparkSession, tables: str) -> DataFrame:
+    """Exact nearest-rank duration percentiles per channel."""
     return traffic.duration_percentiles(logs_of(spark, tables))
 
 
 def hourly_turn_volume(spark: SparkSession, tables: str) -> DataFrame:
+    """Turns and distinct sessions per hour of each day."""
     return traffic.hourly_turn_volume(logs_of(spark, tables))
 
 
 def contact_coverage_by_day(spark: SparkSession, tables: str) -> DataFrame:
+    """Per day, sessions that yielded a personal id, an e-mail, a phone, or any."""
     return traffic.contact_coverage_by_day(logs_of(spark, tables))
 
 
 def midnight_crossing_sessions(spark: SparkSession, tables: str) -> DataFrame:
+    """Session ids whose turns fall on two or more calendar days."""
     return traffic.midnight_crossing_sessions(logs_of(spark, tables))
 
 
 def intent_transitions(spark: SparkSession, tables: str) -> DataFrame:
+    """Counts of moves from one filled intent to a different one between consecutive turns."""
     return traffic.intent_transitions(logs_of(spark, tables))
 
 
 def hot_sessions(spark: SparkSession, tables: str) -> DataFrame:
+    """The k busiest session ids of each day and their share of the day's turns."""
     return traffic.hot_sessions(logs_of(spark, tables))
 
 
 def session_turn_stats(spark: SparkSession, tables: str) -> DataFrame:
+    """Per session and day: turns, distinct filled intents, customer and bot characters."""
     return traffic.session_turn_stats(logs_of(spark, tables))
 
 
 def unanswered_turns(spark: SparkSession, tables: str) -> DataFrame:
+    """Turns whose bot reply is missing or only white space (Unicode included)."""
     return traffic.unanswered_turns(logs_of(spark, tables))
 
 
 def sessions_without_intent(spark: SparkSession, tables: str) -> DataFrame:
+    """Sessions of a day in which no turn had an intent (null or '' throughout)."""
     return traffic.sessions_without_intent(logs_of(spark, tables))
 
 
 def business_line_switches(spark: SparkSession, tables: str) -> DataFrame:
+    """Sessions whose business line changes between turns."""
     return traffic.business_line_switches(logs_of(spark, tables))
 
 
 def revision_fallback_rates(spark: SparkSession, tables: str) -> DataFrame:
+    """Fallback share of turns per deployed service revision and day."""
     return traffic.revision_fallback_rates(logs_of(spark, tables))
 
 
 def long_sessions(spark: SparkSession, tables: str, min_seconds: int = 3600) -> DataFrame:
+    """Sessions of a day lasting at least min_seconds (hours not wrapped)."""
     return traffic.long_sessions(logs_of(spark, tables), min_seconds)
 
 
 def bot_mode_usage(spark: SparkSession, tables: str) -> DataFrame:
+    """Turns and sessions per day, bot and input mode."""
     return traffic.bot_mode_usage(logs_of(spark, tables))
 
 
 def origin_channel_mismatch(spark: SparkSession, tables: str) -> DataFrame:
+    """Sessions whose logged origin channel disagrees with the channel of the id."""
     return traffic.origin_channel_mismatch(logs_of(spark, tables))
 
 
 def kpi_rollup_by_line_channel(spark: SparkSession, tables: str) -> DataFrame:
+    """Session KPIs per (line, channel), per line, and in total."""
     return traffic.kpi_rollup_by_line_channel(logs_of(spark, tables))
 
 
 def fallback_before_transfer(spark: SparkSession, tables: str) -> DataFrame:
+    """Sessions where the bot failed to understand before a hand-over to an agent."""
     return traffic.fallback_before_transfer(logs_of(spark, tables))
 
 
@@ -328,19 +369,23 @@ def fallback_before_transfer(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def session_id_anomalies(spark: SparkSession, tables: str) -> DataFrame:
+    """Session ids that would mislead the channel rule, the phone fallback or grouping."""
     return quality.session_id_anomalies(logs_of(spark, tables))
 
 
 def contact_format_check(spark: SparkSession, tables: str) -> DataFrame:
+    """Resolved contacts that do not look like an e-mail, a phone or a personal id."""
     return quality.contact_format_check(logs_of(spark, tables))
 
 
 def report_column_profile(spark: SparkSession, tables: str, run_date: dt.date | str | None = None) -> DataFrame:
+    """Nulls, blanks and distinct values of each report column for one day."""
     logs = logs_of(spark, tables)
     return quality.report_column_profile(logs, _run_date(logs, run_date))
 
 
 def late_arrival_impact(spark: SparkSession, tables: str) -> DataFrame:
+    """Per day: sessions in the full report, missing from a same-day run, and changed."""
     return quality.late_arrival_impact(logs_of(spark, tables))
 
 
@@ -358,31 +403,38 @@ def _ledger(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def target_daily_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Rows and distinct sessions per day of the reporting table (unreadable days: null)."""
     return target_audit.target_daily_counts(_target(spark, tables))
 
 
 def target_duplicate_loads(spark: SparkSession, tables: str) -> DataFrame:
+    """Rows held more than once (all 25 columns equal, null equal to null)."""
     return target_audit.target_duplicate_loads(_target(spark, tables))
 
 
 def repair_target_rows(spark: SparkSession, tables: str) -> DataFrame:
+    """Classify rows as ok, shifted or broken and restore year and month from the timestamp."""
     return target_audit.repair_target_rows(_target(spark, tables))
 
 
 def target_day_reconcile(spark: SparkSession, tables: str, run_date: dt.date | str | None = None) -> DataFrame:
+    """The day's computed sessions beside the reporting table's copies of them."""
     logs = logs_of(spark, tables)
     return target_audit.target_day_reconcile(logs, _target(spark, tables), _run_date(logs, run_date))
 
 
 def load_run_status(spark: SparkSession, tables: str) -> DataFrame:
+    """Per run_date: attempts, the latest outcome, and whether rows reached the target."""
     return target_audit.load_run_status(_ledger(spark, tables))
 
 
 def ledger_target_reconcile(spark: SparkSession, tables: str) -> DataFrame:
+    """Per day: ledger loads beside the rows, sessions and worst duplication in the table."""
     return target_audit.ledger_target_reconcile(_ledger(spark, tables), _target(spark, tables))
 
 
 def stranded_export_folders(spark: SparkSession, tables: str) -> DataFrame:
+    """Unsuccessful runs with their export objects and whether they are recoverable."""
     return target_audit.stranded_export_folders(_ledger(spark, tables), read_table(spark, tables, "export_files"))
 
 
@@ -395,23 +447,28 @@ def _lines(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def ingest_log_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Accepted lines as flat typed log entries."""
     return ingest_plans.ingest_log_lines(_lines(spark, tables))
 
 
 def quarantine_log_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Rejected lines with line_id, file_name, line_no and reason."""
     return ingest_plans.quarantine_log_lines(_lines(spark, tables))
 
 
 def payload_key_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """Key paths used by accepted lines, with how many lines use each and its case variants."""
     return ingest_plans.payload_key_profile(_lines(spark, tables))
 
 
 def parse_export_files(spark: SparkSession, tables: str) -> DataFrame:
+    """Accepted data records of every export object, mapped by header name to the report columns."""
     use_utc(spark)
     return export_plans.parse_export_files(read_table(spark, tables, "export_files"))
 
 
 def validate_export_files(spark: SparkSession, tables: str) -> DataFrame:
+    """Per export object: header shape, contact columns, record counts, completeness."""
     use_utc(spark)
     return export_plans.validate_export_files(read_table(spark, tables, "export_files"))
 
@@ -429,26 +486,32 @@ def reload_stranded_exports(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def customer_journeys(spark: SparkSession, tables: str) -> DataFrame:
+    """Each session id with its journey (smallest session id of its component) and journey size."""
     return journey_plans.customer_journeys(logs_of(spark, tables))
 
 
 def repeat_contact_rate(spark: SparkSession, tables: str) -> DataFrame:
+    """Per day: session rows with a phone, and those whose phone had a session in the previous `days` days."""
     return journey_plans.repeat_contact_rate(logs_of(spark, tables))
 
 
 def approx_daily_sessions(spark: SparkSession, tables: str) -> DataFrame:
+    """Estimated distinct session ids per day (HyperLogLog++ sketches merged map-side)."""
     return approx_plans.approx_daily_sessions(logs_of(spark, tables))
 
 
 def approx_duration_quantiles(spark: SparkSession, tables: str) -> DataFrame:
+    """Approximate p50/p90/p99 session durations per channel from mergeable quantile sketches."""
     return approx_plans.approx_duration_quantiles(logs_of(spark, tables))
 
 
 def approx_top_intents(spark: SparkSession, tables: str) -> DataFrame:
+    """The k most frequent raw intents over all turns."""
     return approx_plans.approx_top_intents(logs_of(spark, tables))
 
 
 def intent_from_utterance(spark: SparkSession, tables: str) -> DataFrame:
+    """Turns with a blank intent, with the intent predicted from the customer's utterance."""
     from convolens.plans.intent_model import intent_from_utterance as fill_intents
 
     return fill_intents(logs_of(spark, tables))
