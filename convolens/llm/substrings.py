@@ -7,8 +7,8 @@ earlier in the same one) is removed.  Windows are judged on the input texts.
 Repeats are found level by level, at half the window first and then at all of
 it.  Equal windows hold the same half-length run of smallest hash, so only that
 run of each window takes part in the first level.  Those found once in the
-corpus end there; the rest are extended to the full length, and their hashes
-(96 bits) meet in a second shuffle that finds the earliest start of each.  A
+corpus end there; the rest are extended to the full length, and a second shuffle
+finds the earliest start of each window (told apart by 96 bits).  A
 window longer than the full length consists of repeated full windows, so
 further levels would remove nothing more.
 
@@ -23,13 +23,15 @@ equal in both are one document, and none is earlier than the other.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from convolens.llm.words import WordHashes, packed, text_bytes, unpacked
+from convolens.llm.words import WordHashes, packed, unpacked
 
 WINDOW = 20
 LAST_ID = 2**63 - 1
@@ -85,7 +87,7 @@ def document_anchors(words: np.ndarray, window: int) -> tuple[np.ndarray, np.nda
 def _documents(batch: pa.RecordBatch, hashes: WordHashes, window: int) -> Iterator[tuple[int, np.ndarray]]:
     """Row number and word hashes of the texts (column `text`) that hold a window."""
     for row, text in enumerate(batch.column(batch.schema.get_field_index("text"))):
-        words = text.as_py().split()
+        words = (text.as_py() or b"").split()
         if len(words) >= window:
             yield row, hashes.of(words)
 
@@ -118,55 +120,119 @@ def repeated_anchors(docs: DataFrame, window: int) -> DataFrame:
 
 
 def later_windows(docs: DataFrame, window: int) -> DataFrame:
-    """(doc, key, starts, stops): runs of windows of each document whose words also start earlier."""
-    candidates = docs.join(repeated_anchors(docs, window).withColumnRenamed("doc", "_doc"), F.col("doc") == F.col("_doc")).drop("_doc")
-    columns = ["hash", "check", "doc", "key", "start", "stop"]
+    """(doc, later): runs of windows (key, start, stop) of each document whose words also start earlier.
 
-    def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Consecutive windows with one anchor travel as one row, each as 32 bits of
+    its hash; with the anchor's 64 bits these tell windows apart.
+    """
+    anchors = repeated_anchors(docs, window).withColumnRenamed("doc", "_doc")
+    candidates = docs.join(anchors, F.col("doc") == F.col("_doc")).drop("_doc")
+
+    def extend(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
-            docs_in, keys, lists = (batch.column(batch.schema.get_field_index(name)) for name in ("doc", "key", "anchors"))
-            docs_in, keys, parts = docs_in.to_numpy(), keys.to_numpy(), []
+            doc, key, lists = (batch.column(batch.schema.get_field_index(name)) for name in ("doc", "key", "anchors"))
+            doc, key, parts = doc.to_numpy(), key.to_numpy(), []
             for row, words in _documents(batch, hashes, window):
-                wanted = lists[row].values.to_numpy().view(np.uint64)
-                starts = np.flatnonzero(np.isin(window_anchors(words, window), wanted))
-                low, high = (run_hashes(words[:, i], window)[starts] for i in (0, 1))
-                parts.append((low.view(np.int64), (high >> np.uint64(33)).astype(np.int32), np.full(len(starts), row), starts))
-            if not parts:
-                continue
-            low, high, rows, starts = map(np.concatenate, zip(*parts, strict=True))
-            doc, key = docs_in[rows], keys[rows]
-            order = np.lexsort([starts, key, doc, high, low])
-            low, high, doc, key, starts = (values[order] for values in (low, high, doc, key, starts))
-            new = np.concatenate([[True], (low[1:] != low[:-1]) | (high[1:] != high[:-1])]) if len(low) else np.zeros(0, bool)
-            head = np.flatnonzero(new)[np.cumsum(new) - 1] if len(low) else np.zeros(0, int)
-            later = (doc != doc[head]) | (key != key[head]) | (starts != starts[head])
-            yield _batch(columns, low[new], high[new], doc[new], key[new], starts[new], np.zeros(new.sum(), int))
-            yield _batch(columns, *_runs(doc[later], key[later], starts[later]))
-
-    rows = candidates.mapInArrow(task, "hash long, check int, doc long, key long, start int, stop int")
-    place = F.struct("doc", "key", "start")
-    # Runs settled in their batch carry a stop and a hash of their own, and meet nothing.
-    earliest = F.min(place).over(Window.partitionBy("hash", "check"))
-    later = rows.withColumn("earliest", earliest).where((F.col("stop") > 0) | (place != F.col("earliest")))
-    stop = F.when(F.col("stop") > 0, F.col("stop")).otherwise(F.col("start") + 1)
-    return later.groupBy("doc", "key").agg(F.collect_list("start").alias("starts"), F.collect_list(stop).alias("stops"))
-
-
-def _runs(doc: np.ndarray, key: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Consecutive starts of one document as one row each; hashes spread the rows over tasks."""
-    order = np.lexsort([starts, key, doc])
-    doc, key, starts = doc[order], key[order], starts[order]
-    breaks = np.ones(len(doc) + 1, bool)
-    breaks[1:-1] = (doc[1:] != doc[:-1]) | (key[1:] != key[:-1]) | (starts[1:] > starts[:-1] + 1)
-    first, last = np.flatnonzero(breaks[:-1]), np.flatnonzero(breaks[1:])
-    spread = key[first] ^ (starts[first].astype(np.int64) * 0x9E3779B97F4A7C1)
-    return spread, np.full(len(first), -1), doc[first], key[first], starts[first], starts[last] + 1
-
-
-def _batch(names: list[str], *values: np.ndarray) -> pa.RecordBatch:
-    kinds = (np.int64, np.int32, np.int64, np.int64, np.int32, np.int32)
-    return pa.RecordBatch.from_arrays([pa.array(v.astype(k)) for v, k in zip(values, kinds, strict=True)], names=names)
+                anchor = window_anchors(words, window)
+                starts = np.flatnonzero(np.isin(anchor, lists[row].values.to_numpy().view(np.uint64)))
+                whole = (run_hashes(words[:, 1], window)[starts] >> np.uint64(32)).astype(np.uint32)
+                parts.append((anchor[starts].view(np.int64), whole, np.full(len(starts), doc[row]), np.full(len(starts), key[row]), starts))
+            if parts:
+                places = Places(*map(np.concatenate, zip(*parts, strict=True)))
+                first, later = places.settled()
+                yield later.settled_runs()
+                yield first.open_runs()
+
+    def settle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = Places(*(np.zeros(0, kind) for kind in Places.KINDS))
+        for batch in batches:
+            done = batch.filter(pa.compute.is_valid(batch.column(4)))
+            yield _runs_batch(*(done.column(i).to_numpy() for i in (1, 2, 3, 4)))
+            rows = batch.filter(pa.compute.is_null(batch.column(4)))
+            if len(rows):
+                places = Places.read(rows)
+                first, later = seen.followed_by(places).settled()
+                # The next batch may go on with the last anchor.
+                seen = first.where(first.anchor == places.anchor[-1])
+                yield _runs_batch(*later.runs()[1:])
+
+    rows = candidates.mapInArrow(extend, "anchor long, doc long, key long, start int, stop int, windows binary")
+    order = ["anchor", "doc", "key", "start"]
+    later = rows.repartition("anchor").sortWithinPartitions(*order).mapInArrow(settle, "doc long, key long, start int, stop int")
+    return later.groupBy("doc").agg(F.collect_list(F.struct("key", "start", "stop")).alias("later"))
+
+
+class Places(NamedTuple):
+    """Windows: their anchor and hash, and where they start."""
+
+    anchor: np.ndarray
+    whole: np.ndarray
+    doc: np.ndarray
+    key: np.ndarray
+    start: np.ndarray
+
+    KINDS = (np.int64, np.uint32, np.int64, np.int64, np.int64)
+
+    @classmethod
+    def read(cls, rows: pa.RecordBatch) -> Places:
+        """The windows of rows made by `open_runs`."""
+        windows = rows.column(5)
+        sizes = pa.compute.binary_length(windows).to_numpy() // 4
+        whole = np.frombuffer(b"".join(windows.to_pylist()), dtype=np.uint32)
+        inside = np.arange(len(whole)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        anchor, doc, key, start = (np.repeat(rows.column(i).to_numpy(), sizes) for i in range(4))
+        return cls(anchor, whole, doc, key, start + inside)
+
+    def where(self, chosen: np.ndarray) -> Places:
+        return Places(*(values[chosen] for values in self))
+
+    def followed_by(self, other: Places) -> Places:
+        return Places(*(np.concatenate(pair) for pair in zip(self, other, strict=True)))
+
+    def settled(self) -> tuple[Places, Places]:
+        """The earliest place of each window, and those that come after it."""
+        own = self.where(np.lexsort([self.start, self.key, self.doc, self.whole, self.anchor]))
+        new = np.ones(len(own.doc), bool)
+        new[1:] = (own.anchor[1:] != own.anchor[:-1]) | (own.whole[1:] != own.whole[:-1])
+        head = np.flatnonzero(new)[np.cumsum(new) - 1]
+        later = (own.doc != own.doc[head]) | (own.key != own.key[head]) | (own.start != own.start[head])
+        return own.where(new), own.where(later)
+
+    def runs(self) -> tuple[np.ndarray, ...]:
+        """Order by place, then first anchor, doc, key, start and stop of consecutive windows."""
+        own = self.where(np.lexsort([self.start, self.key, self.doc]))
+        breaks = np.ones(len(own.doc) + 1, bool)
+        breaks[1:-1] = (own.doc[1:] != own.doc[:-1]) | (own.key[1:] != own.key[:-1]) | (own.start[1:] > own.start[:-1] + 1)
+        first, last = np.flatnonzero(breaks[:-1]), np.flatnonzero(breaks[1:])
+        return own.anchor[first], own.doc[first], own.key[first], own.start[first], own.start[last] + 1
+
+    def settled_runs(self) -> pa.RecordBatch:
+        """Rows for windows known to be later; places spread them over tasks."""
+        _, doc, key, start, stop = self.runs()
+        return _open_batch(key ^ start * 0x9E3779B97F4A7C1, doc, key, start, pa.array(stop.astype(np.int32)), pa.nulls(len(doc), pa.binary()))
+
+    def open_runs(self) -> pa.RecordBatch:
+        """One row for consecutive windows of one anchor."""
+        own = self.where(np.lexsort([self.start, self.key, self.doc]))
+        breaks = np.ones(len(own.doc) + 1, bool)
+        breaks[1:-1] = (own.doc[1:] != own.doc[:-1]) | (own.key[1:] != own.key[:-1])
+        breaks[1:-1] |= (own.start[1:] != own.start[:-1] + 1) | (own.anchor[1:] != own.anchor[:-1])
+        first = np.flatnonzero(breaks)
+        ends = pa.py_buffer((first * 4).astype(np.int32))
+        windows = pa.Array.from_buffers(pa.binary(), len(first) - 1, [None, ends, pa.py_buffer(np.ascontiguousarray(own.whole))])
+        first = first[:-1]
+        return _open_batch(own.anchor[first], own.doc[first], own.key[first], own.start[first], pa.nulls(len(first), pa.int32()), windows)
+
+
+def _open_batch(anchor: np.ndarray, doc: np.ndarray, key: np.ndarray, start: np.ndarray, stop: pa.Array, windows: pa.Array) -> pa.RecordBatch:
+    values = [pa.array(anchor), pa.array(doc), pa.array(key), pa.array(start.astype(np.int32)), stop, windows]
+    return pa.RecordBatch.from_arrays(values, names=["anchor", "doc", "key", "start", "stop", "windows"])
+
+
+def _runs_batch(doc: np.ndarray, key: np.ndarray, start: np.ndarray, stop: np.ndarray) -> pa.RecordBatch:
+    values = [pa.array(doc), pa.array(key), pa.array(start.astype(np.int32)), pa.array(stop.astype(np.int32))]
+    return pa.RecordBatch.from_arrays(values, names=["doc", "key", "start", "stop"])
 
 
 def without(text: bytes, starts: np.ndarray, stops: np.ndarray, window: int) -> tuple[bytes, int]:
@@ -188,26 +254,25 @@ def without(text: bytes, starts: np.ndarray, stops: np.ndarray, window: int) ->
 
 def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", window: int = WINDOW) -> DataFrame:
     """`docs` with repeated words taken out of `text`, and n_words and n_removed of the input text."""
-    content = text_bytes(text)
     doc = F.coalesce(F.col(doc_id).cast("long"), F.lit(LAST_ID))
-    rows = docs.select(doc.alias("doc"), F.xxhash64(content).alias("key"), content.alias("text"))
-    found = later_windows(rows, window).withColumnsRenamed({"doc": "_doc", "key": "_key"})
-    whole = docs.select(
-        packed(docs, text).alias("given"), doc.alias("doc"), F.xxhash64(content).alias("key"), F.col(text).cast("binary").alias("text")
-    )
-    joined = whole.join(found, (F.col("doc") == F.col("_doc")) & (F.col("key") == F.col("_key")), "left")
-    joined = joined.select("given", "text", "starts", "stops")
+    content = F.col(text).cast("binary")
+    key = F.xxhash64(content)
+    # Both joins take the same columns, so texts are shuffled once for the two.
+    rows = docs.select(packed(docs, text).alias("given"), doc.alias("doc"), key.alias("key"), content.alias("text"))
+    joined = rows.join(later_windows(rows, window).withColumnRenamed("doc", "_doc"), F.col("doc") == F.col("_doc"), "left").drop("_doc")
     schema = joined.select("given", F.col("text").cast("string"), F.lit(0).cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_removed")).schema
 
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, words, removed = [], [], []
-            for value, starts, stops in zip(*batch.columns[1:], strict=True):
+            for key, value, later in zip(*batch.columns[2:], strict=True):
                 old = value.as_py()
                 words.append(len(old.split()) if old else 0)
                 new, gone = old, 0
-                if starts.is_valid:
-                    new, gone = without(old, starts.values.to_numpy(), stops.values.to_numpy(), window)
+                if later.is_valid:
+                    own = later.values.field(0).to_numpy() == key.as_py()
+                    if own.any():
+                        new, gone = without(old, *(later.values.field(i).to_numpy()[own] for i in (1, 2)), window)
                 texts.append(new)
                 removed.append(gone)
             yield pa.RecordBatch.from_arrays(
