@@ -25,6 +25,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,11 +38,16 @@ SIGNIFICANT = 4.0
 MOST_SHARE = 0.1
 
 
-def content_features(text: bytes) -> set[bytes]:
-    return set(re.findall(TOKEN, text.lower()))
+def hashed(facts: Iterable[bytes]) -> np.ndarray:
+    """Distinct facts as 64-bit hashes, so that a sample of texts stays small."""
+    return np.array([xxhash.xxh3_64_intdigest(fact) for fact in set(facts)], dtype=np.uint64).view(np.int64)
 
 
-def metadata_features(text: bytes, source: str | None, lang: str | None) -> set[bytes]:
+def content_features(text: bytes) -> np.ndarray:
+    return hashed(re.findall(TOKEN, text.lower()))
+
+
+def metadata_features(text: bytes, source: str | None, lang: str | None) -> np.ndarray:
     """Source, language, and size and layout in coarse steps."""
     counts = np.bincount(np.frombuffer(text, dtype=np.uint8), minlength=256)
     size = max(len(text), 1)
@@ -56,7 +62,8 @@ def metadata_features(text: bytes, source: str | None, lang: str | None) -> set[
         "repeated": 1 - len(set(lines)) / max(len(lines), 1),
     }
     facts = [f"source={source}", f"lang={lang}", f"size={size.bit_length()}", f"lines={len(lines).bit_length()}"]
-    return {fact.encode() for fact in facts + [f"{name}={round(20 * share)}" for name, share in shares.items()]}
+    facts += [f"{name}={round(20 * share)}" for name, share in shares.items()]
+    return hashed(fact.encode() for fact in facts)
 
 
 def sigmoid(odds: np.ndarray) -> np.ndarray:
@@ -67,18 +74,20 @@ class Linear(NamedTuple):
     """Log odds of good: a constant plus the weights of the features present."""
 
     bias: float
-    weights: dict[bytes, float]
+    features: np.ndarray
+    weights: np.ndarray
 
-    def odds(self, features: set[bytes]) -> float:
-        weights = self.weights
-        return self.bias + sum(weights[f] for f in features & weights.keys())
+    def odds(self, found: np.ndarray) -> float:
+        if not len(self.features):
+            return self.bias
+        place = np.minimum(np.searchsorted(self.features, found), len(self.features) - 1)
+        return self.bias + float(self.weights[place[self.features[place] == found]].sum())
 
 
-def train(features: list[set[bytes]], good: np.ndarray, steps: int = 400) -> Linear:
+def train(features: list[np.ndarray], good: np.ndarray, steps: int = 400) -> Linear:
     """Logistic regression on features that go with the label far more than by chance."""
-    index: dict[bytes, int] = {}
-    ids = [np.fromiter((index.setdefault(f, len(index)) for f in own), dtype=np.int64, count=len(own)) for own in features]
-    rows, columns = np.repeat(np.arange(len(ids)), [len(i) for i in ids]), np.concatenate([*ids, np.zeros(0, np.int64)])
+    rows = np.repeat(np.arange(len(features)), [len(own) for own in features])
+    index, columns = np.unique(np.concatenate(features), return_inverse=True)
     there = np.bincount(columns, minlength=len(index))
     share = good.mean()
     surplus = np.bincount(columns, weights=good[rows], minlength=len(index)) - there * share
@@ -97,8 +106,7 @@ def train(features: list[set[bytes]], good: np.ndarray, steps: int = 400) -> Lin
         moments = moments * [[0.9], [0.99]] + [0.1 * slope, 0.01 * slope**2]
         move = 0.1 * (moments[0] / (1 - 0.9**step)) / (np.sqrt(moments[1] / (1 - 0.99**step)) + 1e-8)
         weights, bias = weights - move[:-1], bias - move[-1]
-    names = list(index)
-    return Linear(float(bias), {names[i]: float(w) for i, w in zip(strong, weights, strict=True)})
+    return Linear(float(bias), index[strong], weights)
 
 
 def combine(odds: np.ndarray, good: np.ndarray, steps: int = 100) -> np.ndarray:
@@ -121,7 +129,7 @@ class CoTrained(NamedTuple):
     calibrations: np.ndarray
     last: np.ndarray
 
-    def scores(self, views: list[list[set[bytes]]]) -> np.ndarray:
+    def scores(self, views: list[list[np.ndarray]]) -> np.ndarray:
         """Columns: probability of good by content, by metadata, and by both."""
         odds = np.array([[view.odds(own) for own in features] for view, features in zip(self.views, views, strict=True)]).reshape(2, -1).T
         single = self.calibrations[:, 0] + self.calibrations[:, 1] * np.clip(odds, -20, 20)
@@ -129,7 +137,7 @@ class CoTrained(NamedTuple):
         return sigmoid(np.column_stack([single, both]))
 
 
-def co_train(views: list[list[set[bytes]]], labels: np.ndarray, rounds: int = 3, sure: float = 0.98) -> CoTrained:
+def co_train(views: list[list[np.ndarray]], labels: np.ndarray, rounds: int = 3, sure: float = 0.98) -> CoTrained:
     """`labels`: 1 good, 0 bad, -1 unknown.  Every fifth labelled document is kept aside to calibrate."""
     known = np.flatnonzero(labels >= 0)
     aside, own = known[::5], np.setdiff1d(known, known[::5])
@@ -157,7 +165,7 @@ def co_train(views: list[list[set[bytes]]], labels: np.ndarray, rounds: int = 3,
     return CoTrained(tuple(models), calibrations, combine(calibrations[:, 0] + calibrations[:, 1] * np.clip(odds, -20, 20), truth))
 
 
-def training_sample(docs: DataFrame, labels: DataFrame, labelled: int, unlabelled: int) -> tuple[list[list[set[bytes]]], np.ndarray]:
+def training_sample(docs: DataFrame, labels: DataFrame, labelled: int, unlabelled: int) -> tuple[list[list[np.ndarray]], np.ndarray]:
     """Both views' features and the label of a bounded sample of `docs` (doc, text, source, lang)."""
     bad = (F.min("quality") < 1) | (F.max("toxic") > 0)
     known = labels.where("doc_id is not null").groupBy("doc_id").agg(F.when(bad, 0).when((F.min("quality") >= 1) & (F.max("toxic") <= 0), 1).alias("good"))
@@ -171,12 +179,13 @@ def training_sample(docs: DataFrame, labels: DataFrame, labelled: int, unlabelle
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [text.as_py() for text in batch.column(1)]
-            meta = [b"\n".join(metadata_features(*row)) for row in zip(texts, *(c.to_pylist() for c in batch.columns[2:4]), strict=True)]
-            content = [b" ".join(content_features(text)) for text in texts]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(content, pa.binary()), pa.array(meta, pa.binary()), batch.column(4)], names=["doc", "content", "meta", "good"])
+            meta = [metadata_features(*row) for row in zip(texts, *(c.to_pylist() for c in batch.columns[2:4]), strict=True)]
+            found = [pa.array(column, pa.list_(pa.int64())) for column in (list(map(content_features, texts)), meta)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *found, batch.column(4)], names=["doc", "content", "meta", "good"])
 
-    found = rows.select("doc", "text", "source", "lang", "good").mapInArrow(task, "doc long, content binary, meta binary, good int").toArrow().sort_by("doc")
-    views = [[set(text.as_py().split(by)) - {b""} for text in found[name]] for name, by in (("content", b" "), ("meta", b"\n"))]
+    kind = "doc long, content array<long>, meta array<long>, good int"
+    found = rows.select("doc", "text", "source", "lang", "good").mapInArrow(task, kind).toArrow().sort_by("doc")
+    views = [[own.values.to_numpy() for own in found[name]] for name in ("content", "meta")]
     return views, np.array([-1 if good is None else good for good in found["good"].to_pylist()])
 
 
