@@ -198,7 +198,7 @@ class Workspace:
 
 
 def load_projection(spark: SparkSession, tables: str, run_date: dt.date | str | None = None) -> DataFrame:
-    """One day's session report from nested log entries, newest session first."""
+    """One day's session report in the reporting table's 25 text columns."""
     logs = logs_of(spark, tables)
     return load_plans.load_projection(report_plans.session_report(logs, _run_date(logs, run_date)))
 
@@ -520,6 +520,11 @@ def intent_from_utterance(spark: SparkSession, tables: str) -> DataFrame:
 # ---- streams ------------------------------------------------------------------------
 
 
+def _stream_path(tables: str, name: str) -> str:
+    """A table's path as a pattern, which the stream reader takes for one file and for a folder of files."""
+    return f"{tables}/{{{name}.parquet}}"
+
+
 def streaming_log_ingest(spark: SparkSession, tables: str) -> DataFrame:
     """Streams the folder's raw lines through the ingest until caught up; returns the accepted rows."""
     from convolens.streaming.ingest import run_ingest
@@ -527,7 +532,7 @@ def streaming_log_ingest(spark: SparkSession, tables: str) -> DataFrame:
     use_utc(spark)
     root = scratch_folder(spark, "stream-ingest")
     return run_ingest(
-        spark, tables, f"{root}/entries", f"{root}/quarantine", f"{root}/checkpoint", glob="log_lines.parquet"
+        spark, _stream_path(tables, "log_lines"), f"{root}/entries", f"{root}/quarantine", f"{root}/checkpoint"
     )
 
 
@@ -535,7 +540,7 @@ def _entry_stream(spark: SparkSession, tables: str) -> DataFrame:
     from convolens.streaming.reports import entry_stream
 
     schema = read_table(spark, tables, "log_entries").schema
-    return entry_stream(spark, tables, schema, glob="log_entries.parquet")
+    return entry_stream(spark, _stream_path(tables, "log_entries"), schema)
 
 
 def streaming_session_report(spark: SparkSession, tables: str) -> DataFrame:

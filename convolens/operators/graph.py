@@ -36,4 +36,6 @@ def connected_components(nodes: DataFrame, links: DataFrame, node: str = "node",
         ).checkpoint()
         if updated.where("changed").isEmpty():
             return updated.select("node", "label")
-        labels = updated.select("node", "label")
+        # A label is a node too: taking its label halves what is left of a long chain.
+        further = updated.select(F.col("node").alias("label"), F.col("label").alias("further"))
+        labels = updated.select("node", "label").join(further, "label").select("node", F.col("further").alias("label"))

@@ -7,12 +7,6 @@ time chunks.  A window runs inside each chunk only; a second, much smaller
 window over one summary row per chunk carries values across chunk borders;
 the two are joined back on (session, chunk).  The result equals a window over
 the whole session, and no task sees more than one chunk of one session.
-
-With `max_chunk_rows`, chunks holding more rows than that are cut again,
-64 times finer, so even a burst of one session within one chunk is spread
-over tasks.  The list of such chunks is at most rows / max_chunk_rows long;
-it is broadcast only when its counted size is within `broadcast_limit`,
-and otherwise every chunk is cut finer (no join at all).
 """
 
 from __future__ import annotations
@@ -25,11 +19,7 @@ from pyspark.sql import functions as F
 from convolens.functions.time import epoch_micros
 
 # Width of the time chunks a session is cut into.
-DEFAULT_CHUNK_SECONDS = 900
-# How much finer an over-full chunk is cut.
-REFINE_FACTOR = 64
-# Most over-full chunks whose list is broadcast.
-DEFAULT_BROADCAST_LIMIT = 200_000
+DEFAULT_CHUNK_SECONDS = 60
 
 
 def chunk_start(ts: Column | str, width_micros: int) -> Column:
@@ -43,35 +33,6 @@ def chunk_of(ts: Column | str, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> Co
     return chunk_start(ts, chunk_seconds * 1_000_000)
 
 
-def assign_chunks(
-    turns: DataFrame,
-    keys: Sequence[str],
-    ts: str,
-    chunk_seconds: int,
-    max_chunk_rows: int | None,
-    broadcast_limit: int = DEFAULT_BROADCAST_LIMIT,
-) -> DataFrame:
-    """Adds `_chunk`: the time chunk of each turn, cut finer where a chunk is over-full."""
-    width = chunk_seconds * 1_000_000
-    base = turns.withColumn("_chunk", chunk_start(ts, width))
-    if max_chunk_rows is None:
-        return base
-    hot = (
-        base.groupBy(*keys, "_chunk")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > max_chunk_rows)
-        .select(*keys, "_chunk", F.lit(True).alias("_hot"))
-    )
-    hot_chunks = hot.count()
-    if hot_chunks == 0:
-        return base
-    fine = chunk_start(ts, max(1, width // REFINE_FACTOR))
-    if hot_chunks <= broadcast_limit:
-        flagged = base.join(F.broadcast(hot), on=[*keys, "_chunk"], how="left")
-        return flagged.withColumn("_chunk", F.when(F.col("_hot"), fine).otherwise(F.col("_chunk"))).drop("_hot")
-    return base.withColumn("_chunk", fine)
-
-
 def session_scan(
     turns: DataFrame,
     keys: Sequence[str],
@@ -81,7 +42,6 @@ def session_scan(
     ts: str = "timestamp",
     order_id: str = "entry_id",
     chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
-    max_chunk_rows: int | None = None,
 ) -> DataFrame:
     """Per turn, in session order (`ts`, then `order_id`):
 
@@ -95,7 +55,7 @@ def session_scan(
     not be null.
     """
     keys = list(keys)
-    base = assign_chunks(turns, keys, ts, chunk_seconds, max_chunk_rows)
+    base = turns.withColumn("_chunk", chunk_of(ts, chunk_seconds))
     order = F.struct(F.col(ts), F.col(order_id))
 
     w = Window.partitionBy(*keys, "_chunk").orderBy(ts, order_id)

@@ -33,12 +33,13 @@ def customer_journeys(logs: DataFrame) -> DataFrame:
 
 def repeat_contact_rate(logs: DataFrame, days: int = 7) -> DataFrame:
     """Per day: session rows with a phone, and those whose phone had a session in the previous `days` days."""
-    s = session_report_by_day(logs).where(F.col("telefono").isNotNull() & (F.col("telefono") != ""))
+    # Sessions without a phone stay under a null one, so that each day has its row.
+    s = session_report_by_day(logs).withColumn("telefono", F.nullif("telefono", F.lit("")))
     per = s.groupBy("run_date", "telefono").agg(F.count(F.lit(1)).alias("n"))
     w = Window.partitionBy("telefono").orderBy("run_date")
     prev = F.lag("run_date").over(w)
-    flagged = per.withColumn("repeat", F.coalesce(F.datediff("run_date", prev) <= days, F.lit(False)))
+    flagged = per.withColumn("repeat", F.col("telefono").isNotNull() & F.coalesce(F.datediff("run_date", prev) <= days, F.lit(False)))
     return flagged.groupBy("run_date").agg(
-        F.sum("n").cast("long").alias("with_phone"),
+        F.sum(F.when(F.col("telefono").isNotNull(), F.col("n")).otherwise(0)).cast("long").alias("with_phone"),
         F.sum(F.when(F.col("repeat"), F.col("n")).otherwise(0)).cast("long").alias("repeats"),
     )

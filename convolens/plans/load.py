@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from convolens.functions.time import timestamp_text
 from convolens.plans.report import session_report, session_report_by_day
 from convolens.schema import EXPORT_TEXT_SCHEMA, REPORT_COLUMNS, TARGET_COLUMNS
-from convolens.sources.csv_io import csv_options, drop_staging, export_run, new_run_id, read_csv, stage_csv
+from convolens.sources.csv_io import csv_options, drop_staging, escaped, export_run, new_run_id, read_csv, stage_csv
 from convolens.sources.ledger import FAILED, LEDGER_SCHEMA, SUCCEEDED, loaded_days, record_run, utc_now
 from convolens.sources.logs import extract_day, session_id
 from convolens.sources.target import PARTITION_COLUMN, append_rows, day_rows, replace_day
@@ -112,7 +112,7 @@ def daily_load(
         record_run(
             spark, ledger, run_id=run_id, run_date=day, started_at=started, finished_at=utc_now(),
             state=FAILED, failed_step=step, rows_extracted=rows_extracted, export_path=export_path,
-            message=str(err)[:2000],
+            message=str(err),
         )
         raise
     finally:
@@ -131,15 +131,12 @@ def merge_report_into_target(
 
     Only the run_date partition is rewritten: its rows whose sessionid is in
     the new report are replaced by the report's rows; all others stay,
-    duplicates included.  The new partition content is checkpointed before it
-    overwrites the old, so the overwrite never reads what it replaces.
+    duplicates included.
     """
-    ensure_checkpoint_dir(spark)
     fresh = load_projection(session_report(logs, run_date))
     current = day_rows(spark, target, run_date)
     kept = current.join(fresh.select("sessionid"), on="sessionid", how="left_anti").select(*TARGET_COLUMNS)
-    merged = kept.unionByName(fresh).checkpoint(eager=True)
-    replace_day(spark, merged, target, run_date)
+    replace_day(spark, kept.unionByName(fresh), target, run_date)
 
 
 def _loaded(spark: SparkSession, ledger: str) -> set[dt.date]:
@@ -180,7 +177,7 @@ def backfill_missing_days(
     step = "export"
     try:
         report = session_report_by_day(logs).join(F.broadcast(day_list), "run_date", "left_semi")
-        writer = report.select("run_date", *REPORT_COLUMNS).write.partitionBy("run_date")
+        writer = escaped(report.select("run_date", *REPORT_COLUMNS)).write.partitionBy("run_date")
         writer.mode("errorifexists").options(**csv_options()).csv(root)
         step = "insert"
         stage_csv(spark, stage, root, _BY_DAY_SCHEMA)
@@ -189,7 +186,7 @@ def backfill_missing_days(
         drop_staging(spark, stage)
         state, failed_step, message = SUCCEEDED, None, None
     except Exception as err:
-        state, failed_step, message = FAILED, step, str(err)[:2000]
+        state, failed_step, message = FAILED, step, str(err)
         raise
     finally:
         drop_staging(spark, stage)

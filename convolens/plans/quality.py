@@ -37,10 +37,10 @@ def session_id_anomalies(logs: DataFrame) -> DataFrame:
 
 
 # What a well-formed contact value looks like.
-EMAIL_PATTERN = r"(?U)^[^@\s]+@[^@\s]*\.[^@\s]*$"
-PHONE_PATTERN = r"^[0-9]{10,13}$"
+EMAIL_PATTERN = r"(?U)^[^@\s]+@[^@\s]*\.[^@\s]*\z"
+PHONE_PATTERN = r"^[0-9]{10,13}\z"
 PHONE_SEPARATORS = r"[+ ()\-]"
-CURP_PATTERN = r"^[A-Z0-9]{18}$"
+CURP_PATTERN = r"^[A-Z0-9]{18}\z"
 
 
 def contact_format_check(logs: DataFrame) -> DataFrame:

@@ -28,7 +28,6 @@ def filled_intents(
     turns: DataFrame,
     keys: list[str],
     chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
-    max_chunk_rows: int | None = None,
 ) -> DataFrame:
     """Per turn: intent and knowledge domain filled forward, then backward.
 
@@ -39,9 +38,7 @@ def filled_intents(
     narrow = with_blank_intents(turns).select(
         *keys, "timestamp", "entry_id", F.col("intent_value"), F.col("domain_value")
     )
-    scanned = session_scan(
-        narrow, keys, fill=["intent_value", "domain_value"], chunk_seconds=chunk_seconds, max_chunk_rows=max_chunk_rows
-    )
+    scanned = session_scan(narrow, keys, fill=["intent_value", "domain_value"], chunk_seconds=chunk_seconds)
     return scanned.select(
         *keys,
         "entry_id",
@@ -58,20 +55,18 @@ def session_rows(
     per_day: bool = True,
     chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
     extra: tuple[str, ...] = (),
-    max_chunk_rows: int | None = None,
 ) -> DataFrame:
     """Report rows for flat turns (operators output of conform_turns).
 
     per_day=True groups by (run_date, sessionid) and keeps run_date in front;
     per_day=False groups by sessionid over all the turns given.  `extra`
     may add "turns" and "duration_seconds" after the report columns;
-    `chunk_seconds` and `max_chunk_rows` tune how busy sessions are split
-    (see operators.scan).
+    `chunk_seconds` sets how finely sessions are split (see operators.scan).
     """
     keys = keys_for(per_day)
     st = session_turns(turns, per_day)
     summary = session_summary(with_transcript(st), keys)
-    fills = filled_intents(st, keys, chunk_seconds, max_chunk_rows).select(
+    fills = filled_intents(st, keys, chunk_seconds).select(
         F.col("entry_id").alias("chosen_entry_id"), "intent_filled", "domain_filled"
     )
     joined = summary.join(fills, on="chosen_entry_id", how="left")

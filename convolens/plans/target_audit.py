@@ -19,7 +19,7 @@ from convolens.sources.ledger import SUCCEEDED
 from convolens.sources.target import day_of_text
 
 # Timestamp text as the loader writes it: date, time, optional fraction.
-TIMESTAMP_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?$"
+TIMESTAMP_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?\z"
 
 
 def _all_columns() -> list:

@@ -9,6 +9,7 @@ whole table.  Readers select the 25 columns and never see `load_day`.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ def day_of_text(ts_text: Column | str) -> Column:
     """The date in the first ten characters of a timestamp text, else null."""
     c = F.col(ts_text) if isinstance(ts_text, str) else ts_text
     head = F.substring(c, 1, 10)
-    valid = head.rlike(r"^\d{4}-\d{2}-\d{2}$")
+    valid = head.rlike(r"^\d{4}-\d{2}-\d{2}\z")
     return F.when(valid, F.try_to_date(head, "yyyy-MM-dd"))
 
 
@@ -62,21 +63,28 @@ def _day_text(run_date: dt.date | str) -> str:
     return (run_date if isinstance(run_date, dt.date) else dt.date.fromisoformat(str(run_date))).isoformat()
 
 
+def table_location(spark: SparkSession, name: str) -> str:
+    """Folder of a catalog table."""
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {name}")
+    return described.where("col_name = 'Location'").first()["data_type"]
+
+
 def replace_day(spark: SparkSession, rows: DataFrame, name: str, run_date: dt.date | str) -> None:
     """Replaces the target's run_date partition by `rows` (empty rows empty the day).
 
-    Rows of other days are never touched.  `rows` must all belong to run_date.
+    The new day is written to a folder of its own, to which the partition then
+    switches: until that last step, and after a failed write, the old day
+    stays.  `rows` must all belong to run_date and may read the table itself.
     """
     day = _day_text(run_date)
-    view = f"_replace_{day.replace('-', '_')}"
-    rows.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in TARGET_COLUMNS]).createOrReplaceTempView(view)
-    try:
-        cols = ", ".join(f"`{c}`" for c in TARGET_COLUMNS)
-        spark.sql(
-            f"INSERT OVERWRITE TABLE {name} PARTITION (`{PARTITION_COLUMN}` = '{day}') SELECT {cols} FROM {view}"
-        )
-    finally:
-        spark.catalog.dropTempView(view)
+    folder = f"{table_location(spark, name)}_days/{day}-{uuid.uuid4().hex}"
+    rows.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in TARGET_COLUMNS]).write.parquet(folder)
+    partition = f"PARTITION (`{PARTITION_COLUMN}` = '{day}')"
+    if spark.sql(f"SHOW PARTITIONS {name} {partition}").isEmpty():
+        spark.sql(f"ALTER TABLE {name} ADD {partition} LOCATION '{folder}'")
+    else:
+        spark.sql(f"ALTER TABLE {name} {partition} SET LOCATION '{folder}'")
+    spark.sql(f"REFRESH TABLE {name}")
 
 
 def day_rows(spark: SparkSession, name: str, run_date: dt.date | str) -> DataFrame:

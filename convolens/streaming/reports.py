@@ -55,8 +55,7 @@ def day_refresher(
         days = [r.run_date for r in this_batch.select("run_date").distinct().collect() if r.run_date is not None]
         if not days:
             return
-        wanted = spark.createDataFrame([(d,) for d in days], "run_date date")
-        everything = spark.read.parquet(landing).join(F.broadcast(wanted), "run_date", "left_semi")
+        everything = spark.read.parquet(landing).where(F.col("run_date").isin(days))
         result = compute(everything.drop("run_date", "batch_id"))
         _dynamic_overwrite(result, out, ["run_date"])
 

@@ -24,14 +24,10 @@ def _turns(spark, seed):
     return spark.createDataFrame(rows, "entry_id long, sessionid string, timestamp timestamp_ntz, v string, f boolean")
 
 
-@pytest.mark.parametrize(
-    "chunk,max_rows", [(1, None), (7, None), (600, None), (86400, None), (3600, 5), (86400, 20)]
-)
-def test_scan_matches_plain_window(spark, chunk, max_rows):
+@pytest.mark.parametrize("chunk", [1, 7, 60, 600, 86400])
+def test_scan_matches_plain_window(spark, chunk):
     df = _turns(spark, chunk)
-    got = session_scan(
-        df, ["sessionid"], fill=["v"], flags=["f"], previous=True, chunk_seconds=chunk, max_chunk_rows=max_rows
-    )
+    got = session_scan(df, ["sessionid"], fill=["v"], flags=["f"], previous=True, chunk_seconds=chunk)
     w = Window.partitionBy("sessionid").orderBy("timestamp", "entry_id")
     upto = w.rowsBetween(Window.unboundedPreceding, 0)
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -61,13 +57,3 @@ def test_fill_is_idempotent(spark):
     a = sorted((r.entry_id, r.v_filled) for r in once.collect())
     b = sorted((r.entry_id, r.v_filled) for r in again.collect())
     assert a == b
-
-
-def test_over_full_chunks_are_cut_finer(spark):
-    from convolens.operators.scan import assign_chunks
-
-    df = _turns(spark, 11)
-    coarse = assign_chunks(df, ["sessionid"], "timestamp", 86400, None).select("_chunk").distinct().count()
-    fine = assign_chunks(df, ["sessionid"], "timestamp", 86400, 20).select("_chunk").distinct().count()
-    everywhere = assign_chunks(df, ["sessionid"], "timestamp", 86400, 20, broadcast_limit=0)
-    assert fine > coarse and everywhere.select("_chunk").distinct().count() >= fine
