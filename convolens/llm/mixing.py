@@ -25,6 +25,8 @@ from convolens.session import ensure_checkpoint_dir
 
 MOST_COPIES = 3
 LENGTH_POWER = 0.125
+#: Consecutive documents of one source whose words one task adds up.
+SLICE_ROWS = 4000
 
 
 def source_targets(sizes: DataFrame, weight: Column, total: float | None = None, most: float = MOST_COPIES) -> DataFrame:
@@ -88,7 +90,7 @@ def _take_first(rows: DataFrame) -> DataFrame:
     Words ahead of a document are summed per slice of consecutive positions and
     then inside its slice, so no task sees a whole source.
     """
-    placed = with_position(rows, ["rank", "doc_id", "size"], ["source"]).withColumn("slice", F.floor(F.col("position") / 100_000))
+    placed = with_position(rows, ["rank", "doc_id", "size"], ["source"]).withColumn("slice", F.floor(F.col("position") / SLICE_ROWS))
     slices = placed.groupBy("source", "slice").agg(F.sum("size").alias("words"), F.sum(F.col("whole") * F.col("size")).alias("certain"))
     before = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     slices = slices.select(
