@@ -14,12 +14,22 @@ from pyspark.sql import functions as F
 from convolens.schema import TURN_PATHS
 
 MAP_TYPE = "map<string,string>"
+TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}[Tt ]\d{2}:\d{2}:\d{2}(\.\d+)?([Zz]|[+-]\d{2}:\d{2})?\z"
 
 
 def clean_line(value: Column) -> Column:
     """The line without a leading byte-order mark and outer white space."""
-    no_bom = F.regexp_replace(value, "^\\x{FEFF}", "")
-    return F.regexp_replace(no_bom, r"(?U)^\s+|\s+$", "")
+    return F.regexp_replace(value, r"(?U)^[\s\x{FEFF}]+|\s+\z", "")
+
+
+def is_one_object(text: Column) -> Column:
+    """Whether a text is one complete JSON object and nothing more.
+
+    The parser stops at the end of a first value; as the first of two elements
+    of an array, the text has to end there too.
+    """
+    both = F.from_json(F.concat(F.lit("["), text, F.lit(",0]")), "array<string>", {"allowSingleQuotes": "false"})
+    return text.startswith("{") & (F.size(both) == 2) & (F.get(both, 1) == "0")
 
 
 def as_object(text: Column) -> Column:
@@ -47,8 +57,9 @@ def parse_timestamp(text: Column) -> Column:
     """RFC 3339 text (Z, offset or no zone) to a UTC wall time; digits below microseconds dropped.
 
     Text without a zone is read as UTC (the session zone must be UTC).
-    Unparsable text gives null.
+    Anything but a full date and time gives null.
     """
+    text = F.when(text.rlike(TIMESTAMP_PATTERN), text)
     trimmed = F.regexp_replace(text, r"(\.\d{6})\d+", "$1")
     return trimmed.try_cast("timestamp").cast("timestamp_ntz")
 
@@ -60,9 +71,9 @@ def parsed_lines(lines: DataFrame) -> DataFrame:
     each is computed once per line and then referenced by column.
     """
     cleaned = lines.select("*", clean_line(F.col("value")).alias("_clean"))
-    parsed = cleaned.select("*", as_object(F.col("_clean")).alias("obj"))
+    parsed = cleaned.select("*", F.when(is_one_object(F.col("_clean")), as_object(F.col("_clean"))).alias("obj"))
     ts_text = get_ci(F.col("obj"), "timestamp")
-    with_ts = parsed.select("*", F.when(ts_text.rlike(r"^\d{4}-\d{2}-\d{2}"), parse_timestamp(ts_text)).alias("ts"))
+    with_ts = parsed.select("*", parse_timestamp(ts_text).alias("ts"))
     reason = (
         F.when(F.col("value").isNull() | (F.col("_clean") == ""), F.lit("empty"))
         .when(F.col("obj").isNull(), F.lit("malformed"))

@@ -46,6 +46,19 @@ def test_quarantine_reasons(spark):
     assert got == {1: "empty", 2: "empty", 3: "malformed", 4: "bad_timestamp", 5: "bad_timestamp", 7: "malformed"}
 
 
+def test_lines_must_be_one_object_with_full_timestamps(spark):
+    # Made-up lines with something after the object, other quotes, or part of a time.
+    good = json.dumps(_entry("2025-06-01T00:00:00Z", sessionid="a"))
+    values = [
+        good + " trailing", good + good, good.replace('"', "'"), " \ufeff ", json.dumps({"timestamp": "2025-06-01"}),
+        json.dumps({"timestamp": "2025-06-01T00:00:00 Europe/Paris"}), good.replace('"receiveTimestamp": "2025-06-01T00:00:00Z"', '"receiveTimestamp": "12:30:00"'),
+    ]
+    lines = _lines(spark, values)
+    got = {r.line_id: r.reason for r in quarantine_log_lines(lines).collect()}
+    assert got == {1: "malformed", 2: "malformed", 3: "malformed", 4: "empty", 5: "bad_timestamp", 6: "bad_timestamp"}
+    assert [(r.line_id, r.receive_timestamp) for r in ingest_log_lines(lines).collect()] == [(7, None)]
+
+
 def test_key_profile_counts_variants(spark):
     values = [json.dumps(_entry("2025-06-01T00:00:00Z", sessionid="a")),
               json.dumps(_entry("2025-06-01T00:00:00Z", sessionId="b")),
