@@ -228,9 +228,10 @@ def reload_stranded_exports(
     rows = stranded_export_rows(spark.table(ledger), exports).checkpoint()
     if rows.isEmpty() and runs.isEmpty():
         return rows
-    append_rows(rows.select(*TARGET_COLUMNS), target)
     files = exports.join(runs, "run_id", "left_semi")
-    rejected_export_records(files).write.mode("errorifexists").parquet(quarantine_path)
+    # Each call has its own folder, written first: the ledger follows the append at once.
+    rejected_export_records(files).write.parquet(f"{quarantine_path}/reload={new_run_id()}")
+    append_rows(rows.select(*TARGET_COLUMNS), target)
     started = utc_now()
     recovered = [
         (f"{r.run_id}_reload", r.run_date, started, utc_now(), SUCCEEDED, None, None, None, f"reloaded {r.run_id}")

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from convolens import jobs
+from convolens.plans.load import reload_stranded_exports
 from convolens.plans.quality import EMAIL_PATTERN, PHONE_PATTERN
 from convolens.schema import TARGET_COLUMNS
 from convolens.sources.csv_io import read_csv, write_csv
@@ -45,3 +46,14 @@ def test_texts_that_start_with_a_backslash_come_back(spark, scratch):
 def test_contacts_that_end_in_a_line_break_are_not_well_formed(spark):
     row = spark.range(1).select(F.lit("a@b.c\n").rlike(EMAIL_PATTERN), F.lit("5512345678\n").rlike(PHONE_PATTERN)).first()
     assert tuple(row) == (False, False)
+
+
+def test_a_second_reload_finds_nothing(spark, data_dir):
+    tables = f"{data_dir}/sf0.001"
+    work = jobs.Workspace(spark, tables, "reload")
+    exports = spark.read.parquet(f"{tables}/export_files.parquet")
+    before = read_target(spark, work.target).count()
+    gained = [reload_stranded_exports(spark, exports, work.target, work.ledger, f"{work.root}/quarantine").count() for _ in range(2)]
+    assert gained[0] > 0 and gained[1] == 0
+    assert read_target(spark, work.target).count() == before + gained[0]
+    assert "reason" in spark.read.parquet(f"{work.root}/quarantine").columns
