@@ -27,8 +27,8 @@ CONSTANTS = {"concluyeenvoice": "No", "__index_level_0__": "0"}
 def report_columns(
     summary: DataFrame,
     keys: Sequence[str] = (),
-    intent: str = "intent_filled",
-    domain: str = "domain_filled",
+    intent: str = "intent_value_filled",
+    domain: str = "domain_value_filled",
     extra: Sequence[str] = (),
 ) -> DataFrame:
     """Report rows from a session summary joined with the chosen turn's fills.

@@ -114,3 +114,58 @@ def session_scan(
             (F.col(f"_nb_{f}") + F.coalesce(F.col(f"_carry_n_{f}"), F.lit(0))).cast("long").alias(f"{f}_before")
         )
     return joined.select(*[F.col(c) for c in turns.columns], *out)
+
+
+def fill_at_top_turn(
+    turns: DataFrame,
+    keys: Sequence[str],
+    fill: Sequence[str],
+    rank: Column,
+    ts: str = "timestamp",
+    order_id: str = "entry_id",
+    chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
+) -> DataFrame:
+    """One row per session: ``{c}_filled`` (see session_scan) of its turn with the highest `rank`.
+
+    Each chunk is reduced to its own top turn before anything is carried
+    across chunks, so only chunk rows, not turns, travel beyond the first
+    shuffle.
+    """
+    keys = list(keys)
+    order = F.struct(F.col(ts), F.col(order_id))
+    upto = Window.partitionBy(*keys, "_chunk").orderBy(ts, order_id).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    ranked = turns.select(
+        *keys, ts, order_id, *fill, chunk_of(ts, chunk_seconds).alias("_chunk"), rank.alias("_rank")
+    )
+    local = ranked.select("*", *[F.last(c, ignorenulls=True).over(upto).alias(f"_fw_{c}") for c in fill])
+
+    chunk_aggs = [F.max("_rank").alias("_rank")]
+    for c in fill:
+        present = F.when(F.col(c).isNotNull(), order)
+        chunk_aggs.append(F.max_by(f"_fw_{c}", "_rank").alias(f"_top_{c}"))
+        chunk_aggs.append(F.max_by(c, present).alias(f"_last_{c}"))
+        chunk_aggs.append(F.min_by(c, present).alias(f"_first_{c}"))
+    chunks = local.groupBy(*keys, "_chunk").agg(*chunk_aggs)
+
+    prior = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = chunks.select(
+        *keys,
+        "_chunk",
+        "_rank",
+        *[F.col(f"_first_{c}") for c in fill],
+        *[
+            F.coalesce(F.col(f"_top_{c}"), F.last(f"_last_{c}", ignorenulls=True).over(prior)).alias(f"_top_{c}")
+            for c in fill
+        ],
+    )
+    return carried.groupBy(*keys).agg(
+        *[
+            F.coalesce(
+                F.max_by(f"_top_{c}", "_rank"),
+                F.min_by(f"_first_{c}", F.when(F.col(f"_first_{c}").isNotNull(), F.col("_chunk"))),
+            ).alias(f"{c}_filled")
+            for c in fill
+        ]
+    )

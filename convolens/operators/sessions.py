@@ -18,9 +18,6 @@ from convolens.functions.time import duration_seconds, format_duration, time_of_
 from convolens.schema import CONTACT_COLUMNS, CURP_COLUMNS, EMAIL_COLUMNS, PHONE_COLUMNS
 
 CHOSEN_FIELDS = (
-    "entry_id",
-    "timestamp",
-    "transcript_length",
     "transcript",
     "configuration_name",
     "intent_name",
@@ -34,9 +31,14 @@ def representative_rank() -> Column:
     return F.struct(F.col("transcript_length"), F.col("timestamp"), -F.col("entry_id"))
 
 
-def choose_turn(fields: Sequence[str] = CHOSEN_FIELDS) -> Column:
-    """Aggregate: the representative turn's `fields` as a struct."""
-    return F.max_by(F.struct(*[F.col(f) for f in fields]), representative_rank())
+def chosen_aggs(fields: Sequence[str] = CHOSEN_FIELDS) -> list[Column]:
+    """Aggregates: each of the representative turn's `fields` as ``chosen_{field}``.
+
+    One aggregate per field, so that Spark drops, and does not read, the
+    fields (above all the transcript) that a caller leaves out.  All of them
+    compare the same ranks in the same order and so pick the same turn.
+    """
+    return [F.max_by(f, representative_rank()).alias(f"chosen_{f}") for f in fields]
 
 
 def bounds_aggs(ts: str = "timestamp") -> list[Column]:
@@ -92,8 +94,9 @@ def representative_turn(turns: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     `turns` must carry `transcript_length` (see operators.turns.with_transcript).
     """
-    chosen = turns.groupBy(*keys).agg(choose_turn(("entry_id", "transcript_length")).alias("c"))
-    return chosen.select(*keys, "c.entry_id", "c.transcript_length")
+    fields = ("entry_id", "transcript_length")
+    chosen = turns.groupBy(*keys).agg(*chosen_aggs(fields))
+    return chosen.select(*keys, *[F.col(f"chosen_{f}").alias(f) for f in fields])
 
 
 def resolve_contacts(turns: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -118,16 +121,15 @@ def session_summary(turns: DataFrame, keys: Sequence[str]) -> DataFrame:
         *bounds_aggs(),
         F.count(F.lit(1)).alias("turns"),
         slot_mark().alias("has_slot"),
-        choose_turn().alias("_chosen"),
+        *chosen_aggs(),
         *contact_aggs(),
     )
-    chosen = [F.col(f"_chosen.{f}").alias(f"chosen_{f}") for f in CHOSEN_FIELDS]
     return agg.select(
         *keys,
         "session_start",
         "session_end",
         "turns",
         "has_slot",
-        *chosen,
+        *[F.col(f"chosen_{f}") for f in CHOSEN_FIELDS],
         *resolved_contacts(),
     )

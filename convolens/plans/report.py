@@ -2,8 +2,10 @@
 
 Plan shape: the wide turn columns (texts, contacts) are reduced per session by
 one map-side-combinable aggregation; only the narrow intent columns go
-through the chunked session scan that fills gaps in intent and domain; the
-two meet on the chosen turn's entry_id.
+through the chunked scan that fills gaps in intent and domain.  The two meet
+on the session keys with one row per session each.  A caller that selects
+neither intent nor domain gets a plan without the scan and the join, and one
+that leaves out the transcript does not read its texts.
 """
 
 from __future__ import annotations
@@ -14,8 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from convolens.operators.report import report_columns
-from convolens.operators.scan import DEFAULT_CHUNK_SECONDS, session_scan
-from convolens.operators.sessions import session_summary
+from convolens.operators.scan import DEFAULT_CHUNK_SECONDS, fill_at_top_turn, session_scan
+from convolens.operators.sessions import representative_rank, session_summary
 from convolens.operators.turns import keys_for, session_turns, with_blank_intents, with_transcript
 from convolens.sources.logs import conform_turns, extract_day
 
@@ -64,12 +66,11 @@ def session_rows(
     `chunk_seconds` sets how finely sessions are split (see operators.scan).
     """
     keys = keys_for(per_day)
-    st = session_turns(turns, per_day)
-    summary = session_summary(with_transcript(st), keys)
-    fills = filled_intents(st, keys, chunk_seconds).select(
-        F.col("entry_id").alias("chosen_entry_id"), "intent_filled", "domain_filled"
+    st = with_transcript(session_turns(turns, per_day))
+    fills = fill_at_top_turn(
+        with_blank_intents(st), keys, ["intent_value", "domain_value"], representative_rank(), chunk_seconds=chunk_seconds
     )
-    joined = summary.join(fills, on="chosen_entry_id", how="left")
+    joined = session_summary(st, keys).join(fills, on=keys, how="left")
     return report_columns(joined, keys, extra=extra)
 
 

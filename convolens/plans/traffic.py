@@ -175,21 +175,16 @@ def hot_sessions(logs: DataFrame, k: int = 10) -> DataFrame:
 
 
 def session_turn_stats(logs: DataFrame) -> DataFrame:
-    """Per session and day: turns, distinct filled intents, customer and bot characters."""
-    t = with_blank_intents(_day_turns(logs)).select(
-        *KEYS,
-        "timestamp",
-        "entry_id",
-        "intent_value",
-        F.coalesce(F.length("inputTranscript"), F.lit(0)).alias("user_len"),
-        F.coalesce(F.length("final_response"), F.lit(0)).alias("bot_len"),
-    )
-    scanned = session_scan(t, KEYS, fill=["intent_value"])
-    return scanned.groupBy(*KEYS).agg(
+    """Per session and day: turns, distinct filled intents, customer and bot characters.
+
+    Filling copies intents within a session and adds no new one, so the
+    distinct intents are counted on the turns as they are.
+    """
+    return with_blank_intents(_day_turns(logs)).groupBy(*KEYS).agg(
         F.count(F.lit(1)).alias("turns"),
-        F.countDistinct("intent_value_filled").alias("distinct_intents"),
-        F.sum("user_len").cast("long").alias("user_chars"),
-        F.sum("bot_len").cast("long").alias("bot_chars"),
+        F.countDistinct("intent_value").alias("distinct_intents"),
+        F.sum(F.coalesce(F.length("inputTranscript"), F.lit(0))).cast("long").alias("user_chars"),
+        F.sum(F.coalesce(F.length("final_response"), F.lit(0))).cast("long").alias("bot_chars"),
     )
 
 

@@ -133,3 +133,15 @@ def test_repeated_deliveries_do_not_change_the_report(spark):
     base = session_report(log_frame(spark, GOLDEN), "2024-01-15").collect()
     doubled = session_report(log_frame(spark, GOLDEN + copies), "2024-01-15").collect()
     assert base == doubled
+
+
+def test_dashboards_read_only_what_they_show(spark, scratch, capsys):
+    from convolens.plans.report import session_report_by_day
+
+    log_frame(spark, GOLDEN).write.parquet(f"{scratch}/logs")
+    report = session_report_by_day(spark.read.parquet(f"{scratch}/logs"), extra=("duration_seconds",))
+    capsys.readouterr()
+    report.groupBy("canal").agg(F.max("duration_seconds")).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == 1 and "Join" not in plan and "Window" not in plan
+    assert "conversation_log" not in plan and "intent_name" not in plan
