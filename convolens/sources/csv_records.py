@@ -1,101 +1,60 @@
 """Splitting CSV text held in a column into records.
 
-Export objects are stored whole in one text cell, so each body is split by
-the task that holds its row.  The tokenizer is a small per-body helper run
-through mapInPandas (Arrow batches); mapping fields to columns by header
-name and every check on the records are done afterwards with Spark
-expressions.
+Export objects are stored whole in one text cell, so a text is cut into
+records, and a record into fields, with regular expressions inside Spark.
 
 Dialect: comma separated, double-quote quoting with doubled quotes inside,
 line breaks (LF or CRLF) allowed inside quotes.  An empty unquoted field is
-null; a quoted empty field is ''.
+null; a quoted empty field is ''.  A carriage return without a line feed is
+part of its field.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-import pandas as pd
-from pyspark.sql import DataFrame
-from pyspark.sql import types as T
+# The repeats are possessive: Java runs those in a loop, without a stack frame per quote.
+QUOTED = r'"[^"]*+(?:"|\z)'
+RECORD = rf'(?:[^"\r\n]++|{QUOTED}|\r(?!\n))*+(?:\r?\n|\z)'
+FIELD = rf',((?:[^",]++|{QUOTED})*+)'
+QUOTED_FIELD = r'(?s)^"((?:[^"]++|"")*+)"?(.*)\z'
 
-from convolens.functions.shipping import ship_module
 
-RECORD_SCHEMA = T.StructType(
-    [
-        T.StructField("path", T.StringType()),
-        T.StructField("record_no", T.LongType()),
-        T.StructField("header", T.ArrayType(T.StringType())),
-        T.StructField("fields", T.ArrayType(T.StringType())),
-        T.StructField("terminated", T.BooleanType()),
-    ]
-)
+def _ends(record: Column) -> Column:
+    """Whether a line break outside quotes ends the record."""
+    quotes = F.length(record) - F.length(F.replace(record, F.lit('"'), F.lit("")))
+    return record.endswith("\n") & (quotes % 2 == 0)
 
-_QUOTED = re.compile(r'"((?:[^"]|"")*)"', re.S)
-_OPEN_QUOTED = re.compile(r'"((?:[^"]|"")*)\Z', re.S)
-_PLAIN = re.compile(r'[^,\r\n]*')
-_SEPARATOR = re.compile(r',|\r\n|\n')
 
+def _value(field: Column) -> Column:
+    inside = F.replace(F.regexp_extract(field, QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
+    return (
+        F.when(field == "", F.lit(None))
+        .when(field.startswith('"'), F.concat(inside, F.regexp_extract(field, QUOTED_FIELD, 2)))
+        .otherwise(field)
+    )
 
-def split_records(body: str) -> list[tuple[list[str | None], bool]]:
-    """Records of a CSV text as (fields, terminated).
 
-    `terminated` is False for a last record that no line break follows or
-    that ends inside an open quote.
-    """
-    records: list[tuple[list[str | None], bool]] = []
-    fields: list[str | None] = []
-    pos, end = 0, len(body)
-    if end == 0:
-        return records
-    while True:
-        m = _QUOTED.match(body, pos)
-        if m:
-            value: str | None = m.group(1).replace('""', '"')
-            pos = m.end()
-            junk = _PLAIN.match(body, pos)
-            if junk and junk.end() > pos:
-                value += body[pos:junk.end()]
-                pos = junk.end()
-        else:
-            m = _OPEN_QUOTED.match(body, pos)
-            if m:
-                fields.append(m.group(1).replace('""', '"'))
-                records.append((fields, False))
-                return records
-            m = _PLAIN.match(body, pos)
-            value = m.group(0) or None
-            pos = m.end()
-        fields.append(value)
-        if pos >= end:
-            records.append((fields, False))
-            return records
-        sep = _SEPARATOR.match(body, pos)
-        if sep is None:
-            fields[-1] = (fields[-1] or "") + body[pos]
-            pos += 1
-            continue
-        pos = sep.end()
-        if sep.group(0) != ",":
-            records.append((fields, True))
-            fields = []
-            if pos >= end:
-                return records
-
-
-def _explode_bodies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        rows = []
-        for path, body in zip(pdf["path"], pdf["body"]):
-            recs = split_records(body or "")
-            header = recs[0][0] if recs else []
-            for i, (fields, terminated) in enumerate(recs):
-                rows.append((path, i, header, fields, terminated))
-        yield pd.DataFrame(rows, columns=[f.name for f in RECORD_SCHEMA.fields])
+def _fields(record: Column) -> Column:
+    text = F.when(_ends(record), F.regexp_replace(record, r"\r?\n\z", "")).otherwise(record)
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD), F.lit(1)), _value)
 
 
 def csv_records(bodies: DataFrame, path: str = "path", body: str = "body") -> DataFrame:
-    """One row per record of each body (record_no 0 is the header), with the header beside it."""
-    ship_module(__name__)
-    return bodies.select(path, body).toDF("path", "body").mapInPandas(_explode_bodies, RECORD_SCHEMA)
+    """One row per record of each body (record_no 0 is the header), with the header beside it.
+
+    `terminated` is false for a last record that no line break follows or
+    that ends inside an open quote.  A null or empty body has no records.
+    """
+    found = F.filter(F.regexp_extract_all(F.col(body), F.lit(RECORD), F.lit(0)), lambda r: r != "")
+    texts = bodies.select(F.col(path).alias("path"), found.alias("records"))
+    headed = texts.select("path", "records", _fields(F.get("records", F.lit(0))).alias("header"))
+    records = headed.select("path", "header", F.posexplode("records").alias("record_no", "record"))
+    return records.select(
+        "path",
+        F.col("record_no").cast("long").alias("record_no"),
+        "header",
+        _fields(F.col("record")).alias("fields"),
+        _ends(F.col("record")).alias("terminated"),
+    )

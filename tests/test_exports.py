@@ -2,24 +2,46 @@
 
 from convolens.plans.exports import parse_export_files, validate_export_files
 from convolens.schema import REPORT_COLUMNS
-from convolens.sources.csv_records import split_records
+from convolens.sources.csv_records import csv_records
 
 HEADER = ",".join(REPORT_COLUMNS[:23] + ["year", "month"])
 
 
-def test_split_quotes_and_empties():
-    body = 'a,b,c\n"x,1","",\n"q""uote","l1\nl2",z\r\n'
-    assert split_records(body) == [
+def _split(spark, *bodies):
+    """Per body, its records as (fields, terminated)."""
+    table = spark.createDataFrame(list(enumerate(bodies)), "path long, body string")
+    found = [[] for _ in bodies]
+    for r in csv_records(table).orderBy("path", "record_no").collect():
+        assert r.record_no == len(found[r.path])
+        found[r.path].append((r.fields, r.terminated))
+    return found
+
+
+def test_split_quotes_and_empties(spark):
+    body = 'a,b,c\n"x,1","",\n"q""uote","l1\nl2",z\r\none\rfield,"\r\n",""""\n\n'
+    assert _split(spark, body) == [[
         (["a", "b", "c"], True),
         (["x,1", "", None], True),
         (['q"uote', "l1\nl2", "z"], True),
+        (["one\rfield", "\r\n", '"'], True),
+        ([None], True),
+    ]]
+
+
+def test_split_cut_off_and_open_quote(spark):
+    assert _split(spark, "a,b\n1,2", 'a,b\n1,"open', 'a,b\n1,"open\n', "", None) == [
+        [(["a", "b"], True), (["1", "2"], False)],
+        [(["a", "b"], True), (["1", "open"], False)],
+        [(["a", "b"], True), (["1", "open\n"], False)],
+        [],
+        [],
     ]
 
 
-def test_split_cut_off_and_open_quote():
-    assert split_records("a,b\n1,2") == [(["a", "b"], True), (["1", "2"], False)]
-    assert split_records('a,b\n1,"open') == [(["a", "b"], True), (["1", "open"], False)]
-    assert split_records("") == []
+def test_split_very_long_quoted_text(spark):
+    text = 'say "hi", ' * 50_000
+    body = 'a,b\n"' + text.replace('"', '""') + '",1\n'
+    assert _split(spark, body)[0][1] == ([text, "1"], True)
 
 
 def _exports(spark, bodies):
@@ -51,20 +73,16 @@ def test_positional_header(spark):
     assert (v.header_columns, v.positional_ok, v.records, v.complete) == (24, True, 0, True)
 
 
-def test_split_agrees_with_csv_module_on_real_exports(data_dir):
+def test_split_agrees_with_csv_module_on_real_exports(spark, data_dir):
     import csv
     import io
     import itertools
-    import os
-
-    import pyarrow.parquet as pq
 
-    bodies = pq.read_table(os.path.join(data_dir, "sf0.01", "export_files.parquet"), columns=["body"]).column(0)
+    bodies = [r.body for r in spark.read.parquet(f"{data_dir}/sf0.01/export_files.parquet").select("body").collect()]
     checked = 0
-    for body in bodies.to_pylist():
-        ours = [r for r in split_records(body) if r[1]]
+    for body, records in zip(bodies, _split(spark, *bodies)):
+        ours = [fields for fields, terminated in records if terminated]
         reader = csv.reader(io.StringIO(body, newline=""), strict=True)
-        theirs = list(itertools.islice(reader, len(ours)))
-        assert [[f or "" for f in fields] for fields, _ in ours] == theirs
+        assert [[f or "" for f in fields] for fields in ours] == list(itertools.islice(reader, len(ours)))
         checked += len(ours)
     assert checked > 0
