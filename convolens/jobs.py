@@ -164,8 +164,10 @@ def count_rows_by_day(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def dedupe_log_entries(spark: SparkSession, tables: str) -> DataFrame:
-    """The deduplicated log, shown as entry_id, insert_id and copies."""
-    return steps.dedupe_log_entries(logs_of(spark, tables)).select("entry_id", "insert_id", "copies")
+    """Writes the log without repeated deliveries; returns entry_id, insert_id and copies of its rows."""
+    path = f"{scratch_folder(spark, 'deduplicated')}/log_entries"
+    steps.dedupe_log_entries(logs_of(spark, tables)).write.parquet(path)
+    return spark.read.parquet(path).select("entry_id", "insert_id", "copies")
 
 
 def late_entries(spark: SparkSession, tables: str) -> DataFrame:
@@ -447,8 +449,9 @@ def _lines(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def ingest_log_lines(spark: SparkSession, tables: str) -> DataFrame:
-    """Accepted lines as flat typed log entries."""
-    return ingest_plans.ingest_log_lines(_lines(spark, tables))
+    """Writes the raw lines as a nested log table and a quarantine; returns the table as flat entries."""
+    root = scratch_folder(spark, "ingest")
+    return ingest_plans.write_ingest(_lines(spark, tables), f"{root}/log_entries", f"{root}/quarantine")
 
 
 def quarantine_log_lines(spark: SparkSession, tables: str) -> DataFrame:

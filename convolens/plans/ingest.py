@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from convolens.sources.json_lines import ingest_lines, key_paths, quarantine_lines, to_log_entries
+from convolens.sources.json_lines import flat_entries, ingest_lines, key_paths, log_entries_of, quarantine_lines
 
 
 def ingest_log_lines(lines: DataFrame) -> DataFrame:
@@ -18,10 +18,14 @@ def quarantine_log_lines(lines: DataFrame) -> DataFrame:
     return quarantine_lines(lines)
 
 
-def write_ingest(lines: DataFrame, log_path: str, quarantine_path: str) -> None:
-    """Writes accepted lines as a nested log table and rejected ones to a quarantine."""
-    to_log_entries(ingest_lines(lines)).write.mode("errorifexists").parquet(log_path)
+def write_ingest(lines: DataFrame, log_path: str, quarantine_path: str) -> DataFrame:
+    """Writes accepted lines as a nested log table and rejected ones to a quarantine.
+
+    Returns the table's rows as flat log entries.
+    """
+    log_entries_of(lines).write.mode("errorifexists").parquet(log_path)
     quarantine_lines(lines).write.mode("errorifexists").parquet(quarantine_path)
+    return flat_entries(lines.sparkSession.read.parquet(log_path))
 
 
 def payload_key_profile(lines: DataFrame) -> DataFrame:

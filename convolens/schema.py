@@ -41,6 +41,20 @@ TURN_PATHS: list[tuple[str, str]] = [
     ("tels", "jsonPayload.session_attributes.tels"),
 ]
 
+# Leaves of a nested log entry that flat turns leave out.
+UNUSED_PATHS = [
+    "resource.type",
+    "resource.labels.project_id",
+    "resource.labels.location",
+    "resource.labels.service_name",
+    "resource.labels.revision_name",
+    "jsonPayload.session_attributes.clavecliente",
+    "jsonPayload.session_attributes.sucursal",
+    "jsonPayload.session_attributes.estado",
+    "jsonPayload.session_attributes.foliocita",
+    "textPayload",
+]
+
 # Further leaves some jobs need beside the working columns.
 EXTRA_PATHS: dict[str, str] = {
     "revision_name": "resource.labels.revision_name",

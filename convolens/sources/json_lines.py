@@ -8,10 +8,13 @@ are numbers, arrays or objects come back as their compact JSON text.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from convolens.schema import TURN_PATHS
+from convolens.schema import TURN_PATHS, UNUSED_PATHS
+from convolens.session import ensure_checkpoint_dir
 
 MAP_TYPE = "map<string,string>"
 TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}[Tt ]\d{2}:\d{2}:\d{2}(\.\d+)?([Zz]|[+-]\d{2}:\d{2})?\z"
@@ -82,44 +85,72 @@ def parsed_lines(lines: DataFrame) -> DataFrame:
     return with_ts.select(*lines.columns, "obj", "ts", reason.alias("reason"))
 
 
-# Flat columns of an ingested line, beside those of a flat turn.
-INGEST_HEADER = ["line_id", "insert_id", "receive_timestamp", "severity", "timestamp"]
+def _tree(paths: list[str]) -> dict:
+    """Dotted paths as nested dicts; a leaf holds an empty dict."""
+    root: dict = {}
+    for path in paths:
+        node = root
+        for part in path.split("."):
+            node = node.setdefault(part, {})
+    return root
 
 
-def _parents() -> dict[str, str]:
-    """Every nested object path the flat columns read from, parents first."""
-    out: dict[str, str] = {}
-    for _, path in TURN_PATHS:
-        parts = path.split(".")
-        for i in range(1, len(parts)):
-            prefix = ".".join(parts[:i])
-            out.setdefault(prefix, f"_o{len(out)}")
-    return out
+LAYOUT = _tree([path for _, path in TURN_PATHS] + UNUSED_PATHS)
 
 
-def ingest_lines(lines: DataFrame) -> DataFrame:
-    """Accepted lines as flat typed log entries (repeated lines stay).
+def log_entries_of(lines: DataFrame) -> DataFrame:
+    """Accepted lines in the nested layout of the log table (repeated lines stay).
 
-    Each nested object is parsed once into its own column, level by level,
-    and the leaves are then read from those columns.
+    `entry_id` is the line's id.  An object that a line lacks, or has as JSON
+    null, is null.  Each nested object is parsed once into a column of its
+    own, level by level, and its leaves are then read from that column.
     """
-    parents = _parents()
     df = parsed_lines(lines).where(F.col("reason").isNull())
-    for prefix, col in parents.items():
-        head, _, last = prefix.rpartition(".")
-        holder = F.col(parents[head]) if head else F.col("obj")
-        df = df.withColumn(col, as_object(get_ci(holder, last)))
-    cols = [
-        F.col("line_id"),
+    parsed = {(): "obj"}
+
+    def parse(node: dict, at: tuple[str, ...]) -> None:
+        nonlocal df
+        for name, inner in node.items():
+            if inner:
+                parsed[(*at, name)] = f"_o{len(parsed)}"
+                df = df.withColumn(parsed[(*at, name)], as_object(get_ci(F.col(parsed[at]), name)))
+                parse(inner, (*at, name))
+
+    def packed(node: dict, at: tuple[str, ...]) -> list[Column]:
+        holder = F.col(parsed[at])
+        return [
+            F.when(F.col(parsed[(*at, name)]).isNotNull(), F.struct(*packed(inner, (*at, name)))).alias(name)
+            if inner
+            else get_ci(holder, name).alias(name)
+            for name, inner in node.items()
+        ]
+
+    parse(LAYOUT, ())
+    return df.select(
+        F.col("line_id").alias("entry_id"),
         get_ci(F.col("obj"), "insertId").alias("insert_id"),
-        parse_timestamp(get_ci(F.col("obj"), "receiveTimestamp")).alias("receive_timestamp"),
-        get_ci(F.col("obj"), "severity").alias("severity"),
         F.col("ts").alias("timestamp"),
-    ]
-    for name, path in TURN_PATHS:
-        head, _, last = path.rpartition(".")
-        cols.append(get_ci(F.col(parents[head]), last).alias(name))
-    return df.select(*cols)
+        parse_timestamp(get_ci(F.col("obj"), "receiveTimestamp")).alias("receiveTimestamp"),
+        get_ci(F.col("obj"), "severity").alias("severity"),
+        *packed(LAYOUT, ()),
+    )
+
+
+def flat_entries(entries: DataFrame) -> DataFrame:
+    """Log entries made by log_entries_of as one flat row per line."""
+    return entries.select(
+        F.col("entry_id").alias("line_id"),
+        "insert_id",
+        F.col("receiveTimestamp").alias("receive_timestamp"),
+        "severity",
+        "timestamp",
+        *[F.col(path).alias(name) for name, path in TURN_PATHS],
+    )
+
+
+def ingest_lines(lines: DataFrame) -> DataFrame:
+    """Accepted lines as flat typed log entries (repeated lines stay)."""
+    return flat_entries(log_entries_of(lines))
 
 
 def quarantine_lines(lines: DataFrame) -> DataFrame:
@@ -129,71 +160,36 @@ def quarantine_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def to_log_entries(ingested: DataFrame) -> DataFrame:
-    """Flat ingested lines packed back into the nested layout of the log table."""
-    c = F.col
-    attrs = {
-        "botname": "botName",
-        "inputmode": "inputMode",
-        "sessionid": "sessionid",
-        "conversation_log": "conversation_log",
-        "inputtranscript": "inputTranscript",
-    }
-    contact = [
-        "curp", "telefono", "correo", "correoElectronico", "correo_WA", "email",
-        "numeroCelular", "phoneNumber", "tel1", "telefono1_WA", "telefonos", "tels",
-    ]
-    session_attributes = F.struct(*[c(v).alias(k) for k, v in attrs.items()], *[c(x) for x in contact])
-    payload = F.struct(
-        c("slot_type"),
-        F.struct(
-            c("intent_name"), c("knowledge_domain"), c("origin_channel"), c("transactional_or_non_transactional")
-        ).alias("intent_information"),
-        F.struct(c("final_response")).alias("gemini_final_response"),
-        session_attributes.alias("session_attributes"),
-    )
-    return ingested.select(
-        c("line_id").alias("entry_id"),
-        c("insert_id"),
-        c("timestamp"),
-        c("receive_timestamp").alias("receiveTimestamp"),
-        c("severity"),
-        F.struct(F.struct(c("configuration_name")).alias("labels")).alias("resource"),
-        payload.alias("jsonPayload"),
-    )
-
-
 def key_paths(lines: DataFrame) -> DataFrame:
     """(line_id, path) for every object key at any depth of accepted lines.
 
-    Paths join keys with '.', spelled as found; array elements add no key.
-    Walks one nesting level per step until no objects remain.
+    Paths join keys with '.', spelled as found; array elements add no key,
+    and a text that happens to hold JSON is a text.  Walks one nesting level
+    per step until no object or array remains; each level is checkpointed, so
+    that a line is parsed once.
     """
+    ensure_checkpoint_dir(lines.sparkSession)
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     accepted = parsed_lines(lines).where(F.col("reason").isNull())
-    level = accepted.select("line_id", F.lit(None).cast("string").alias("prefix"), F.col("obj"))
-    found: DataFrame | None = None
-    while True:
-        entries = level.select("line_id", "prefix", F.explode("obj").alias("k", "v"))
-        path = F.when(F.col("prefix").isNull(), F.col("k")).otherwise(F.concat_ws(".", "prefix", "k"))
-        step = entries.select("line_id", path.alias("path"), F.col("v"))
-        found = step.select("line_id", "path") if found is None else found.unionByName(step.select("line_id", "path"))
-        children = _objects_within(step)
-        if children.isEmpty():
-            return found
-        level = children
-
-
-def _objects_within(step: DataFrame) -> DataFrame:
-    """Objects directly inside values: the value itself, or elements of (nested) arrays."""
-    v = F.ltrim(F.col("v"))
-    objs = step.where(v.startswith("{")).select("line_id", F.col("path").alias("prefix"), F.from_json("v", MAP_TYPE).alias("obj"))
-    arrays = step.where(v.startswith("[")).select("line_id", "path", F.from_json("v", "array<string>").alias("a"))
-    elems = arrays.select("line_id", "path", F.explode("a").alias("v"))
-    nested = elems.where(F.ltrim("v").startswith("{")).select(
-        "line_id", F.col("path").alias("prefix"), F.from_json("v", MAP_TYPE).alias("obj")
+    level = accepted.select(
+        "line_id", F.lit(None).cast("string").alias("path"), F.try_parse_json(clean_line(F.col("value"))).alias("v")
+    )
+    keys = F.map_entries(F.try_variant_get("v", "$", "map<string,variant>"))
+    elements = F.transform(
+        F.try_variant_get("v", "$", "array<variant>"),
+        lambda x: F.struct(F.lit(None).cast("string").alias("key"), x.alias("value")),
     )
-    deeper = elems.where(F.ltrim("v").startswith("["))
-    out = objs.unionByName(nested)
-    if not deeper.isEmpty():
-        out = out.unionByName(_objects_within(deeper.select("line_id", "path", "v")))
-    return out
+    found: list[DataFrame] = []
+    while not found or not level.isEmpty():
+        inside = level.select("line_id", "path", F.explode(F.coalesce(keys, elements)).alias("e"))
+        level = inside.select(
+            "line_id",
+            F.when(F.col("e.key").isNull(), F.col("path"))
+            .when(F.col("path").isNull(), F.col("e.key"))
+            .otherwise(F.concat("path", F.lit("."), "e.key"))
+            .alias("path"),
+            F.col("e.key").isNotNull().alias("is_key"),
+            F.col("e.value").alias("v"),
+        ).checkpoint()
+        found.append(level.where("is_key").select("line_id", "path"))
+    return reduce(DataFrame.unionByName, found)

@@ -3,7 +3,7 @@
 import datetime as dt
 import json
 
-from convolens.plans.ingest import ingest_log_lines, payload_key_profile, quarantine_log_lines
+from convolens.plans.ingest import ingest_log_lines, payload_key_profile, quarantine_log_lines, write_ingest
 
 
 def _lines(spark, values):
@@ -68,3 +68,34 @@ def test_key_profile_counts_variants(spark):
     assert got["jsonPayload.session_attributes.sessionId"] == (1, 2)
     assert got["timestamp"] == (3, 1)
     assert got["list.k"] == (1, 1) and got["list.deep"] == (1, 1)
+
+
+def test_key_profile_takes_texts_as_texts(spark):
+    # Made-up lines: a text that holds JSON, a repeated key and an empty object.
+    values = ['{"timestamp": "2025-06-01T00:00:00Z", "note": "{\\"x\\": 1}", "a": {"b": 1}, "a": {"c": {}}}']
+    got = {r.path: r.lines for r in payload_key_profile(_lines(spark, values)).collect()}
+    assert got == {"timestamp": 1, "note": 1, "a": 1, "a.c": 1}
+    assert payload_key_profile(_lines(spark, values).limit(0)).isEmpty()
+
+
+def test_ingest_writes_the_nested_table_and_the_quarantine(spark, scratch, data_dir):
+    # Made-up lines: a turn with fields that no report uses, a platform line without payload, and a broken one.
+    turn = _entry("2025-06-01T00:00:00Z", sessionid="a", Sucursal="12", foliocita="F1")
+    platform = {"timestamp": "2025-06-01T00:00:01Z", "textPayload": "started", "jsonPayload": None}
+    lines = _lines(spark, [json.dumps(turn), json.dumps(platform), "{"])
+    flat = write_ingest(lines, f"{scratch}/log", f"{scratch}/quarantine")
+    assert sorted(flat.collect()) == sorted(ingest_log_lines(lines).collect())
+    table = spark.read.parquet(f"{scratch}/log").orderBy("entry_id")
+    first, second = table.collect()
+    assert (first.jsonPayload.session_attributes.sucursal, first.jsonPayload.session_attributes.foliocita) == ("12", "F1")
+    assert first.jsonPayload.gemini_final_response is None and first.resource.labels.configuration_name == "line"
+    assert (second.jsonPayload, second.resource, second.textPayload) == (None, None, "started")
+    assert [r.reason for r in spark.read.parquet(f"{scratch}/quarantine").collect()] == ["malformed"]
+
+    def leaves(schema, at=""):
+        for field in schema:
+            inner = getattr(field.dataType, "fields", None)
+            yield from leaves(field.dataType, f"{at}{field.name}.") if inner else [f"{at}{field.name}"]
+
+    logs = spark.read.parquet(f"{data_dir}/sf0.001/log_entries.parquet")
+    assert set(leaves(table.schema)) == set(leaves(logs.schema))
