@@ -12,6 +12,8 @@ from convolens.sources.logs import conform_turns, session_id
 DISTINCT_RSD = 0.01
 # Percentile sketch accuracy: rank error is at most n / accuracy.
 QUANTILE_ACCURACY = 10000
+# Intents that a frequent-item sketch keeps counters for.
+TRACKED_INTENTS = 10000
 
 
 def approx_daily_sessions(logs: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
@@ -37,15 +39,14 @@ def approx_duration_quantiles(logs: DataFrame, accuracy: int = QUANTILE_ACCURACY
     )
 
 
-def approx_top_intents(logs: DataFrame, k: int = 20) -> DataFrame:
-    """The k most frequent raw intents over all turns.
+def approx_top_intents(logs: DataFrame, k: int = 20, tracked: int = TRACKED_INTENTS) -> DataFrame:
+    """The k most frequent raw intents over all turns, from mergeable frequent-item sketches.
 
-    Counting is a hash aggregation combined map-side, so each task keeps one
-    counter per distinct intent it sees and spills beyond memory; the counts
-    are exact, which meets any error bound, and only the top k reach the
-    driver (a bounded take-ordered).
+    A sketch holds at most `tracked` intents, however many there are.  An
+    estimate is never below the true count, and above it by at most about
+    3.5 / `tracked` of all counted turns.
     """
     t = conform_turns(logs.where(F.col("jsonPayload").isNotNull()))
     t = t.where(F.col("intent_name").isNotNull() & (F.col("intent_name") != ""))
-    counts = t.groupBy("intent_name").agg(F.count(F.lit(1)).alias("turns_estimate"))
-    return counts.orderBy(F.col("turns_estimate").desc(), F.col("intent_name").asc()).limit(k)
+    top = t.agg(F.expr(f"approx_top_k(intent_name, {k}, {tracked})").alias("top"))
+    return top.select(F.inline("top")).toDF("intent_name", "turns_estimate")

@@ -22,7 +22,7 @@ from convolens.schema import EXPORT_TEXT_SCHEMA, REPORT_COLUMNS, TARGET_COLUMNS
 from convolens.sources.csv_io import csv_options, drop_staging, escaped, export_run, new_run_id, read_csv, stage_csv
 from convolens.sources.ledger import FAILED, LEDGER_SCHEMA, SUCCEEDED, loaded_days, record_run, utc_now
 from convolens.sources.logs import extract_day, session_id
-from convolens.sources.target import PARTITION_COLUMN, append_rows, day_rows, replace_day
+from convolens.sources.target import PARTITION_COLUMN, append_rows, day_of_text, day_rows, replace_day, rows_of_days
 from convolens.session import ensure_checkpoint_dir
 
 TIMING_COLUMNS = ("duracion", "tiempo_por_sesion", "horafinal")
@@ -159,12 +159,14 @@ def backfill_missing_days(
 ) -> DataFrame:
     """Loads every log day without a completed load, once.
 
-    All missing days are computed in one pass (session_report_by_day over
-    those days), exported under one run folder with a subfolder per day,
-    staged as one table and appended in one insert; then one ledger row per
-    day records the outcome.  A failed run loads nothing and records every
-    day as failed, so a rerun loads exactly the days still missing.
-    Returns the appended rows with their run_date.
+    All missing days are computed in one pass over those days' entries,
+    exported under one run folder with a subfolder per day, staged as one
+    table and appended in one insert; then one ledger row per day records the
+    outcome.  A failed run loads nothing and records every day as failed, so
+    a rerun loads exactly the days still missing.  Sessions of a missing day
+    that the target already holds, left by a run that stopped between its
+    insert and its ledger rows, are not appended again.
+    Returns the missing days' rows with their run_date.
     """
     wanted = sorted(set(days if days is not None else log_days(logs)) - _loaded(spark, ledger))
     if not wanted:
@@ -173,15 +175,20 @@ def backfill_missing_days(
     started = utc_now()
     root = f"{export_root.rstrip('/')}/{run_id}"
     stage = f"staging_{run_id}"
-    day_list = spark.createDataFrame([(d,) for d in wanted], "run_date date")
     step = "export"
     try:
-        report = session_report_by_day(logs).join(F.broadcast(day_list), "run_date", "left_semi")
-        writer = escaped(report.select("run_date", *REPORT_COLUMNS)).write.partitionBy("run_date")
+        # The range on the raw timestamp reaches the scan; the list leaves out loaded days in between.
+        since, until = (F.lit(str(d)).cast("timestamp_ntz") for d in (wanted[0], wanted[-1] + dt.timedelta(days=1)))
+        missing = logs.where((F.col("timestamp") >= since) & (F.col("timestamp") < until))
+        report = session_report_by_day(missing.where(F.to_date("timestamp").isin(wanted)))
+        rows = escaped(report.select("run_date", *REPORT_COLUMNS)).hint("rebalance", "run_date")
+        writer = rows.write.partitionBy("run_date")
         writer.mode("errorifexists").options(**csv_options()).csv(root)
         step = "insert"
         stage_csv(spark, stage, root, _BY_DAY_SCHEMA)
-        append_rows(load_projection(spark.table(stage)), target)
+        staged = load_projection(spark.table(stage), keep=("run_date",))
+        held = rows_of_days(spark, target, wanted).select(day_of_text("timestamp").alias("run_date"), "sessionid")
+        append_rows(staged.join(held, ["run_date", "sessionid"], "left_anti"), target)
         step = "drop"
         drop_staging(spark, stage)
         state, failed_step, message = SUCCEEDED, None, None
@@ -218,7 +225,9 @@ def reload_stranded_exports(
     Accepted records are appended to `target`; rejected ones are written with
     their path and reason to `quarantine_path`; each recovered run gets a
     SUCCEEDED ledger row for its day, so a second call finds nothing to do.
-    Returns the appended rows with their run_id.
+    Rows that the target already holds, left by a call that stopped between
+    its append and its ledger rows, are not appended again.
+    Returns the recovered runs' rows with their run_id.
     """
     from convolens.plans.exports import rejected_export_records, stranded_export_rows
     from convolens.plans.target_audit import stranded_runs
@@ -231,7 +240,9 @@ def reload_stranded_exports(
     files = exports.join(runs, "run_id", "left_semi")
     # Each call has its own folder, written first: the ledger follows the append at once.
     rejected_export_records(files).write.parquet(f"{quarantine_path}/reload={new_run_id()}")
-    append_rows(rows.select(*TARGET_COLUMNS), target)
+    found = rows.select(*TARGET_COLUMNS)
+    days = [r.d for r in found.select(day_of_text("timestamp").alias("d")).distinct().collect()]
+    append_rows(found.exceptAll(rows_of_days(spark, target, days)), target)
     started = utc_now()
     recovered = [
         (f"{r.run_id}_reload", r.run_date, started, utc_now(), SUCCEEDED, None, None, None, f"reloaded {r.run_id}")

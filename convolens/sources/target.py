@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,3 +94,12 @@ def day_rows(spark: SparkSession, name: str, run_date: dt.date | str) -> DataFra
     return spark.table(name).where(F.col(PARTITION_COLUMN) == F.lit(day)).select(
         *[F.col(f"`{c}`") for c in TARGET_COLUMNS]
     )
+
+
+def rows_of_days(spark: SparkSession, name: str, days: Iterable[dt.date | None]) -> DataFrame:
+    """Target rows of several days (a read of their partitions); None stands for rows without a readable day."""
+    days = list(days)
+    wanted = F.col(PARTITION_COLUMN).isin([_day_text(d) for d in days if d is not None])
+    if None in days:
+        wanted = wanted | F.col(PARTITION_COLUMN).isNull()
+    return spark.table(name).where(wanted).select(*[F.col(f"`{c}`") for c in TARGET_COLUMNS])

@@ -50,6 +50,18 @@ def test_top_intents_cover_frequent_ones(spark, data_dir):
     assert all(counts[i] <= e <= counts[i] + 0.001 * total for i, e in got.items())
 
 
+def test_top_intents_among_more_than_a_sketch_tracks(spark):
+    # Made-up intents: three frequent ones among thousands seen once or twice.
+    rare = spark.range(30_000).selectExpr("id", "concat('rare', id % 20000) AS i")
+    often = spark.range(9_000).selectExpr("id", "concat('often', id % 3) AS i")
+    template = log_frame(spark, [{"entry_id": 1, "timestamp": "2024-01-15 10:00:00", "sessionid": "s", "intent_name": "x"}])
+    payload = F.col("jsonPayload").withField("intent_information.intent_name", F.col("i"))
+    logs = template.crossJoin(rare.unionByName(often)).withColumn("jsonPayload", payload)
+    got = {r.intent_name: r.turns_estimate for r in approx_top_intents(logs).collect()}
+    assert len(got) <= 20 and all(3_000 <= got[f"often{i}"] <= 3_039 for i in range(3))
+    assert approx_top_intents(template.limit(0)).isEmpty()
+
+
 def test_intent_model_learns_from_utterances(spark):
     # Made-up utterances whose words point to their intent.
     words = {"saldo": ["saldo", "cuanto", "tengo"], "cita": ["cita", "agendar", "fecha"], "pago": ["pagar", "tarjeta", "pago"]}

@@ -4,10 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from convolens import jobs
-from convolens.plans.load import reload_stranded_exports
+from convolens.plans.load import backfill_missing_days, reload_stranded_exports
 from convolens.plans.quality import EMAIL_PATTERN, PHONE_PATTERN
 from convolens.schema import TARGET_COLUMNS
 from convolens.sources.csv_io import read_csv, write_csv
+from convolens.sources.ledger import create_ledger
 from convolens.sources.target import append_rows, create_target, day_rows, read_target, replace_day
 
 
@@ -57,3 +58,26 @@ def test_a_second_reload_finds_nothing(spark, data_dir):
     assert gained[0] > 0 and gained[1] == 0
     assert read_target(spark, work.target).count() == before + gained[0]
     assert "reason" in spark.read.parquet(f"{work.root}/quarantine").columns
+
+
+@pytest.mark.parametrize("load", ["backfill", "reload"])
+def test_a_stop_before_the_ledger_loads_nothing_twice(spark, data_dir, load):
+    tables = f"{data_dir}/sf0.001"
+    logs = spark.read.parquet(f"{tables}/log_entries.parquet")
+    exports = spark.read.parquet(f"{tables}/export_files.parquet")
+    work = jobs.Workspace(spark, tables, load)
+    # A copy of the ledger as it was stands for one that the stopped run never reached.
+    stale = create_ledger(spark, f"{work.ledger}_stale", f"{work.root}/stale")
+    spark.table(work.ledger).write.insertInto(stale)
+
+    def run(ledger):
+        if load == "backfill":
+            return backfill_missing_days(spark, logs, work.target, work.exports, ledger).count()
+        return reload_stranded_exports(spark, exports, work.target, ledger, f"{work.root}/quarantine").count()
+
+    before = read_target(spark, work.target).count()
+    gained = run(work.ledger)
+    after = read_target(spark, work.target).count()
+    assert after == before + gained > before
+    assert run(stale) == gained
+    assert read_target(spark, work.target).count() == after
