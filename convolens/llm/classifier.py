@@ -3,8 +3,9 @@
 One classifier sees the content (which words and signs occur), the other only
 metadata (source, language, size and layout).  Both start from labelled
 documents.  In each round each of them labels the unlabelled documents it is
-surest of, and the other one learns from these.  Both are then calibrated on
-labelled documents kept aside, and a last logistic model weighs the two.
+surest of, and the other one learns from these.  Labelled documents kept aside
+calibrate both, in each round too: metadata cannot show that a text is toxic, and
+must not be sure that such a text is good.  A last logistic model weighs the two.
 
 Training uses a bounded sample, chosen by a hash of the id: about `labelled`
 documents with a label and `unlabelled` without one.  Every document is scored,
@@ -20,6 +21,7 @@ any label).
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -33,6 +35,8 @@ from convolens.llm.words import packed, text_bytes, unpacked
 
 #: Runs of letters (with bytes beyond ASCII), or of signs.
 TOKEN = rb"[a-z\x80-\xff]+|[^a-z0-9\s\x80-\xff]+"
+#: Bytes of a word's start.
+START = 6
 MIN_DOCUMENTS = 5
 SIGNIFICANT = 4.0
 MOST_SHARE = 0.1
@@ -44,7 +48,15 @@ def hashed(facts: Iterable[bytes]) -> np.ndarray:
 
 
 def content_features(text: bytes) -> np.ndarray:
-    return hashed(re.findall(TOKEN, text.lower()))
+    """Words and signs that occur, starts of long words, and how much of the text repeats its commonest word.
+
+    Starts stand for the forms of a word that are too rare to be learnt one by one.
+    """
+    counts = Counter(re.findall(TOKEN, text.lower()))
+    starts = {word[:START] + b"-" for word in counts if len(word) > START}
+    uses = [count for word, count in counts.items() if word[:1].isalpha() or word[0] >= 128]
+    repeats = (max(uses) - 1) / sum(uses) if uses else 0
+    return hashed([*counts, *starts, b"repeats=%d" % round(5 * repeats)])
 
 
 def metadata_features(text: bytes, source: str | None, lang: str | None) -> np.ndarray:
@@ -90,9 +102,10 @@ def train(features: list[np.ndarray], good: np.ndarray, steps: int = 400) -> Lin
     index, columns = np.unique(np.concatenate(features), return_inverse=True)
     there = np.bincount(columns, minlength=len(index))
     share = good.mean()
-    surplus = np.bincount(columns, weights=good[rows], minlength=len(index)) - there * share
-    # Words of many texts tell how long a text is, not how good.
-    usual = there > MOST_SHARE * len(good)
+    there_good = np.bincount(columns, weights=good[rows], minlength=len(index))
+    surplus = there_good - there * share
+    # Words of many good texts tell how long a text is, not how good.
+    usual = there_good > MOST_SHARE * good.sum()
     strong = np.flatnonzero(~usual & (there >= MIN_DOCUMENTS) & (np.abs(surplus) >= SIGNIFICANT * np.sqrt(there * share * (1 - share))))
     place = np.full(len(index), -1)
     place[strong] = np.arange(len(strong))
@@ -143,15 +156,18 @@ def co_train(views: list[list[np.ndarray]], labels: np.ndarray, rounds: int = 3,
     aside, own = known[::5], np.setdiff1d(known, known[::5])
     unknown = np.flatnonzero(labels < 0)
     borrowed = [np.full(len(labels), -1.0), np.full(len(labels), -1.0)]
+    truth = labels[aside].astype(float)
     for last in [False] * rounds + [True]:
         models = []
         for features, lent in zip(views, borrowed, strict=True):
             rows = np.concatenate([own, np.flatnonzero(lent >= 0)])
             models.append(train([features[i] for i in rows], np.concatenate([labels[own], lent[lent >= 0]]).astype(float)))
+        odds = np.array([[model.odds(features[i]) for i in aside] for model, features in zip(models, views, strict=True)]).T
+        calibrations = np.array([combine(odds[:, [view]], truth) for view in (0, 1)])
         if last:
             break
-        for view in (0, 1):
-            p = sigmoid(np.array([models[view].odds(views[view][i]) for i in unknown]))
+        for view, (constant, slope) in enumerate(calibrations):
+            p = sigmoid(constant + slope * np.clip([models[view].odds(views[view][i]) for i in unknown], -20, 20))
             other = borrowed[1 - view]
             other[:] = -1
             # As many of each class as the labels have, the surest first.
@@ -159,9 +175,6 @@ def co_train(views: list[list[np.ndarray]], labels: np.ndarray, rounds: int = 3,
                 most = max(1, int(len(unknown) * (labels[own] == value).mean() / 2))
                 first = np.argsort(-chance, kind="stable")[:most]
                 other[unknown[first[chance[first] >= sure]]] = value
-    odds = np.array([[model.odds(features[i]) for i in aside] for model, features in zip(models, views, strict=True)]).T
-    truth = labels[aside].astype(float)
-    calibrations = np.array([combine(odds[:, [view]], truth) for view in (0, 1)])
     return CoTrained(tuple(models), calibrations, combine(calibrations[:, 0] + calibrations[:, 1] * np.clip(odds, -20, 20), truth))
 
 
