@@ -79,8 +79,8 @@ def document_anchors(words: np.ndarray, window: int) -> tuple[np.ndarray, np.nda
     anchors = smallest_inside(runs, window - half + 1)
     # An occurrence anchors consecutive windows: met again after another, it is a second one.
     own, times = np.unique(anchors[np.concatenate([[True], anchors[1:] != anchors[:-1]])], return_counts=True)
-    # Two occurrences can also stand in one window, as in text of short period.
-    close = [runs[:-d][runs[d:] == runs[:-d]] for d in range(1, min(window - half + 1, len(runs)))]
+    # Windows of two occurrences can also follow without a break, as in text of short period.
+    close = [runs[:-d][runs[d:] == runs[:-d]] for d in range(1, min(window - half + 2, len(runs)))]
     return own, (times > 1) | np.isin(own, np.concatenate([own[:0], *close]))
 
 

@@ -38,6 +38,13 @@ def test_repeated_passages_match_brute_force(documents):
         assert (found[i].n_words, found[i].n_removed) == (len(w), len(gone))
 
 
+def test_sentences_repeated_in_one_document_stay_once(documents):
+    sentences = {n: " ".join(f"s{n}w{i}" for i in range(n)) for n in range(1, 22)}
+    rows = [(n, " ".join([sentence] * (20 // n + 3)), "en", "s") for n, sentence in sentences.items()]
+    found = {r.doc_id: r.text.split() for r in substrings.remove_repeats(documents(rows)).collect()}
+    assert found == {n: sentence.split() for n, sentence in sentences.items()}
+
+
 def test_fingerprints_and_groups_match_brute_force(documents):
     rng = random.Random(2)
     words = [f"w{i}" for i in range(500)]
