@@ -8,7 +8,7 @@ d / (n + d)).  A text's language is the one whose frozen tree codes the whole
 text in the fewest bits.
 
 The trees are learnt from about `per_language` texts of each language, chosen
-by a hash of their id; every text is scored in full.
+by a hash of their id, and keep every byte run of these; every text is scored in full.
 
 Nulls and odd rows: a null text and one without a letter are undetermined
 (``und``, score 0).  Texts with null language or id teach nothing.  With no
@@ -28,6 +28,8 @@ from convolens.llm.words import packed, text_bytes, unpacked
 
 DEPTH = 3
 UNDETERMINED = "und"
+#: Bytes of text whose runs are looked up together.
+SLICE = 1 << 20
 
 
 def byte_counts(docs: DataFrame) -> DataFrame:
@@ -47,74 +49,83 @@ def byte_counts(docs: DataFrame) -> DataFrame:
     return docs.select("lang", "text").mapInArrow(task, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
 
-def four_grams(text: bytes) -> np.ndarray:
-    """Each byte of `text` with the three before it, as 32-bit numbers; spaces stand before the start."""
-    content = np.frombuffer(b"   " + text, dtype=np.uint8).astype(np.uint32)
+def four_grams(text: bytes, before: bytes = b"   ") -> np.ndarray:
+    """Each byte of `text` with the three before it, as 32-bit numbers; `before` stands before the start."""
+    content = np.frombuffer(before + text, dtype=np.uint8).astype(np.uint32)
     return content[:-3] << 24 | content[1:-2] << 16 | content[2:-1] << 8 | content[3:]
 
 
-class ContextTrees:
-    """Code lengths, in bits, of every byte after every context, per language."""
+def look_up(known: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each number is in the sorted `known`, and its place there."""
+    place = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
+    return known[place] == wanted, place
+
+
+class ContextTree:
+    """Code lengths, in bits, of every byte after every context in one language."""
 
     def __init__(self, grams: np.ndarray, counts: np.ndarray):
-        """`grams`: sorted 32-bit numbers; `counts`: their count in each language (column)."""
-        languages = counts.shape[1]
-        alphabet = np.unique(np.concatenate([grams >> shift & 255 for shift in (0, 8, 16, 24)]))
-        self.size = size = len(alphabet) + 1
-        self.symbol = np.full(256, len(alphabet), dtype=np.int64)
-        self.symbol[alphabet] = np.arange(len(alphabet))
-        symbols = [self.symbol[grams >> shift & 255] for shift in (24, 16, 8, 0)]
-        bits = np.full((1, size, languages), np.log2(256.0))
-        # Nodes of one depth; the empty context first, then one more byte each time.
-        context = np.zeros(len(grams), dtype=np.int64)
-        nodes = np.zeros(1, dtype=np.int64)
+        """`grams`: distinct 32-bit numbers; `counts`: how often each occurred."""
+        self.levels = []
         for depth in range(DEPTH + 1):
-            if depth:
-                context = context + symbols[3 - depth] * size ** (depth - 1)
-                new = np.unique(context)
-                parent = np.searchsorted(nodes, new % size ** (depth - 1)) if depth > 1 else np.zeros(len(new), dtype=np.int64)
-                nodes, bits = new, bits[parent]
-            seen = np.zeros((len(nodes), size, languages))
-            np.add.at(seen, (np.searchsorted(nodes, context), symbols[3]), counts)
-            total, distinct = seen.sum(axis=1, keepdims=True), (seen > 0).sum(axis=1, keepdims=True)
-            with np.errstate(divide="ignore", invalid="ignore"):
-                own = np.log2(total + distinct) - np.log2(seen)
-                escape = np.where(total > 0, np.log2(total + distinct) - np.log2(distinct), 0.0)
-            bits = np.where(seen > 0, own, escape + bits)
-            if depth == 2:
-                short_nodes, short_bits = nodes, bits
-        # Contexts not in the tree use their last two bytes, and if these are new, an even spread.
-        self.bits = np.concatenate([bits, short_bits, np.full((1, size, languages), np.log2(256.0))]).reshape(-1, languages).astype(np.float32)
-        self.node = np.full(size**3, len(nodes) + len(short_nodes), dtype=np.int32)
-        self.node.reshape(size, -1)[:, short_nodes] = len(nodes) + np.arange(len(short_nodes))
-        self.node[nodes] = np.arange(len(nodes))
-
-    def code_lengths(self, text: bytes) -> np.ndarray:
-        """Bits that each language needs for the whole text."""
-        total = np.zeros(self.bits.shape[1])
-        for at in range(0, len(text), 1 << 20):
-            before = text[max(0, at - 3) : at].rjust(3)
-            codes = self.symbol[np.frombuffer(before + text[at : at + (1 << 20)], dtype=np.uint8)]
-            context = (codes[:-3] * self.size + codes[1:-2]) * self.size + codes[2:-1]
-            total += self.bits[self.node[context] * np.int64(self.size) + codes[3:]].sum(axis=0, dtype=np.float64)
-        return total
-
-
-def learn(docs: DataFrame, doc_id: str, text: str, lang: str, may_teach: Column, per_language: int, grams: int) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """Languages, and the counts of up to `grams` most frequent byte runs in the texts chosen to teach."""
+            runs, place = np.unique(grams & np.uint32(256 ** (depth + 1) - 1), return_inverse=True)
+            seen = np.bincount(place, weights=counts)
+            contexts, place = np.unique(runs >> 8, return_inverse=True)
+            total, distinct = np.bincount(place, weights=seen), np.bincount(place)
+            own = np.log2(total + distinct)[place] - np.log2(seen)
+            self.levels.append((runs, own, contexts, np.log2(total + distinct) - np.log2(distinct)))
+
+    def bits(self, runs: np.ndarray, depth: int = DEPTH) -> np.ndarray:
+        """Bits of the last byte of each run after the `depth` bytes before it."""
+        if depth < 0:
+            return np.full(len(runs), np.log2(256.0))
+        known, own, contexts, escape = self.levels[depth]
+        found, place = look_up(known, runs)
+        bits = own[place]
+        new = runs[~found]
+        met, place = look_up(contexts, new >> 8)
+        bits[~found] = np.where(met, escape[place], 0.0) + self.bits(new & np.uint32(256**depth - 1), depth - 1)
+        return bits
+
+
+def _slices(texts: pa.Array) -> Iterator[tuple[list[int], list[np.ndarray]]]:
+    """Rows and byte runs of about `SLICE` bytes of text at a time; a longer text goes on in the next slice."""
+    rows, runs, size = [], [], 0
+    for row, value in enumerate(texts):
+        text = value.as_py() or b""
+        for at in range(0, len(text), SLICE):
+            rows.append(row)
+            runs.append(four_grams(text[at : at + SLICE], text[max(0, at - 3) : at].rjust(3)))
+            size += len(runs[-1])
+            if size >= SLICE:
+                yield rows, runs
+                rows, runs, size = [], [], 0
+    if rows:
+        yield rows, runs
+
+
+def code_lengths(trees: list[ContextTree], texts: pa.Array) -> np.ndarray:
+    """Bits that each tree (column) needs for each whole text."""
+    total = np.zeros((len(texts), len(trees)))
+    for rows, runs in _slices(texts):
+        starts = np.cumsum([0, *map(len, runs[:-1])])
+        found, place = np.unique(np.concatenate(runs), return_inverse=True)
+        for column, tree in enumerate(trees):
+            np.add.at(total[:, column], rows, np.add.reduceat(tree.bits(found)[place], starts))
+    return total
+
+
+def learn(docs: DataFrame, doc_id: str, text: str, lang: str, may_teach: Column, per_language: int) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+    """Per language all byte runs of the texts chosen to teach, and their counts."""
     taught = docs.select(F.col(doc_id).alias("doc"), F.col(lang).cast("string").alias("lang"), text_bytes(text).alias("text"), may_teach.alias("may"))
     taught = taught.where("may and doc is not null and lang is not null")
     sizes = {row["lang"]: row["count"] for row in taught.groupBy("lang").count().collect()}
     if not sizes:
-        return [], np.zeros(0, np.int64), np.zeros((0, 0))
+        return {}
     draw = F.pmod(F.xxhash64("doc"), F.lit(1_000_000)) / 1_000_000
     share = F.create_map(*(F.lit(x) for name, n in sizes.items() for x in (name, per_language / n)))
-    counted = byte_counts(taught.where(draw < share[F.col("lang")])).orderBy(F.desc("n"), "lang", "gram").limit(grams).toPandas()
-    languages = sorted(counted["lang"].unique())
-    found, rows = np.unique(counted["gram"].to_numpy(np.int64), return_inverse=True)
-    counts = np.zeros((len(found), len(languages)))
-    counts[rows, np.searchsorted(languages, counted["lang"])] = counted["n"]
-    return languages, found, counts
+    counted = byte_counts(taught.where(draw < share[F.col("lang")])).toPandas()
+    return {name: (own["gram"].to_numpy(np.uint32), own["n"].to_numpy(np.int64)) for name, own in counted.groupby("lang")}
 
 
 def identify(
@@ -124,32 +135,28 @@ def identify(
     lang: str = "lang",
     may_teach: Column | None = None,
     per_language: int = 2000,
-    grams: int = 400_000,
 ) -> DataFrame:
     """`docs` with lang_pred and its score, the probability among the languages learnt.
 
     `lang` is read only where `may_teach` holds, and never when predicting.
     """
-    languages, found, counts = learn(docs, doc_id, text, lang, may_teach if may_teach is not None else F.lit(True), per_language, grams)
-    readable = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)) if languages else F.lit(False)
+    learnt = learn(docs, doc_id, text, lang, may_teach if may_teach is not None else F.lit(True), per_language)
+    readable = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)) if learnt else F.lit(False)
     rows = docs.select(packed(docs).alias("given"), F.when(readable, F.col(text).cast("binary")).alias("text"))
     schema = rows.select("given", F.lit("").alias("lang_pred"), F.lit(0.0).alias("score")).schema
 
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trees = ContextTrees(found, counts) if languages else None
+        languages, trees = np.array([*learnt, UNDETERMINED], dtype=object), [ContextTree(*own) for own in learnt.values()]
         for batch in batches:
-            names, scores = [], []
-            for value in batch.column(1):
-                if not value.is_valid:
-                    names.append(UNDETERMINED)
-                    scores.append(0.0)
-                    continue
-                bits = trees.code_lengths(value.as_py())
-                best = int(bits.argmin())
-                names.append(languages[best])
-                scores.append(float(1 / np.exp2(np.clip(bits[best] - bits, -1000, 0)).sum()))
+            texts = batch.column(1)
+            best, scores = np.full(len(texts), len(trees)), np.zeros(len(texts))
+            there = texts.is_valid().to_numpy(zero_copy_only=False)
+            if there.any():
+                bits = code_lengths(trees, texts)[there]
+                best[there] = bits.argmin(axis=1)
+                scores[there] = 1 / np.exp2(np.clip(bits.min(axis=1, keepdims=True) - bits, -1000, 0)).sum(axis=1)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(names, pa.string()), pa.array(scores, pa.float64())], names=["given", "lang_pred", "score"]
+                [batch.column(0), pa.array(languages[best], pa.string()), pa.array(scores)], names=["given", "lang_pred", "score"]
             )
 
     return rows.mapInArrow(task, schema).select(*unpacked(docs, "given", {"lang_pred": F.col("lang_pred"), "score": F.col("score")}))

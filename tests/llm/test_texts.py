@@ -157,6 +157,15 @@ def test_language_of_texts_held_out(spark):
     assert held.where("lang_pred = lang").count() >= 0.95 * held.count()
 
 
+def test_small_language_beside_one_of_many_byte_runs(documents):
+    # Made-up languages: one of random letters, the other of a single sentence.
+    rng = random.Random(6)
+    rows = [(i, "".join(rng.choices("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ", k=50_000)), "large", "s") for i in range(10)]
+    rows.append((10, "the quick brown fox jumps over a lazy dog", "small", "s"))
+    found = {r.doc_id: r.lang_pred for r in language.identify(documents(rows)).collect()}
+    assert found == {i: lang for i, _, lang, _ in rows}
+
+
 def test_classifier_on_labels_held_out(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
