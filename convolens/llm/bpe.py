@@ -23,6 +23,7 @@ from itertools import chain
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -200,9 +201,12 @@ def decode_documents(docs: DataFrame, rank_file: str, ids: str = "token_ids", te
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = SqlBpe(ranks)
         for batch in batches:
-            lists = batch.column(batch.schema.get_field_index(ids)).to_pylist()
-            flat = np.fromiter((i for row in lists for i in row or ()), dtype=np.int32)
-            decoded = bpe.decode(flat, np.cumsum([len(row or ()) for row in lists], dtype=np.int64))
+            lists, decoded = batch.column(batch.schema.get_field_index(ids)), []
+            sizes = pa.compute.list_value_length(lists).fill_null(0).to_numpy().astype(np.int64)
+            # About a million ids at a time, so that memory does not follow batch sizes.
+            cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // 1_000_000)) + 1
+            for first, last in zip([0, *cuts], [*cuts, len(lists)], strict=True):
+                decoded += bpe.decode(lists.slice(first, last - first).flatten().to_numpy(), np.cumsum(sizes[first:last]))
             kept = [batch.column(i) for i, name in enumerate(batch.schema.names) if name != text]
             names = [name for name in batch.schema.names if name != text]
             texts = pa.array([b.decode("utf-8", "replace") for b in decoded], pa.string())
