@@ -4,7 +4,7 @@ Each source gets a target in words.  A document's expected number of copies
 grows mildly with its length; its whole part is taken for certain, and the rest
 is its chance of one more copy.  For that copy documents are ranked by random
 odds divided by the odds of their chance, and the source takes the first ones
-up to its target; one more document, the best fit, closes the gap that is left.
+that fit into its target; one more document, the best fit, closes the gap that is left.
 The sample has a fixed size in words rather than in documents.
 
 Random numbers are a hash of document id and seed, so reruns agree.
@@ -87,38 +87,54 @@ def copies_of(docs: DataFrame, targets: DataFrame, most: int = MOST_COPIES, powe
 def _take_first(rows: DataFrame) -> DataFrame:
     """One more copy for the documents of smallest `rank`, up to each source's target.
 
+    A document longer than what is left is passed over, and later turns go on
+    with those that fit.  One more document, of best fit, closes the last gap;
+    each source ends with the turn after which it comes closest.
+    """
+    by_source = F.col("source").eqNullSafe(F.col("_source"))
+    waiting = (F.col("rank") < float("inf")) & F.col("turn").isNull()
+    placed = with_position(rows, ["rank", "doc_id", "size"], ["source"])
+    placed = placed.withColumn("slice", F.floor(F.col("position") / SLICE_ROWS)).withColumn("turn", F.lit(None).cast("int"))
+    taken = F.sum((F.col("whole") + F.col("turn").isNotNull().cast("long")) * F.col("size"))
+    left = placed.groupBy(F.col("source").alias("_source")).agg((F.first("target") - taken).alias("gap"))
+    ends, turn = None, 0
+    while ends is None or not left.isEmpty():
+        turn += 1
+        placed = _take_fitting(placed, left, waiting, turn).checkpoint()
+        gaps = placed.groupBy(F.col("source").alias("_source")).agg((F.first("target") - taken).alias("gap"))
+        off = F.abs(F.col("size") - F.col("gap"))
+        near = placed.where(waiting).join(gaps, by_source).where(off < F.col("gap")).groupBy("source").agg(
+            F.min_by("position", F.struct(off, "position")).alias("last"),
+            F.min(off).alias("off"),
+            F.min("size").alias("shortest"),
+        )
+        end = gaps.join(near, by_source, "left").select("_source", "gap", "last", "shortest", F.coalesce("off", F.abs("gap")).alias("off"), F.lit(turn).alias("_turn"))
+        end = end.checkpoint()
+        ends = end if ends is None else ends.union(end)
+        left = end.where("shortest <= gap and off >= 1").select("_source", "gap")
+    best = ends.groupBy("_source").agg(F.min_by(F.struct("_turn", "last"), F.struct("off", "_turn")).alias("end"))
+    more = F.coalesce(F.col("turn") <= F.col("end._turn"), F.lit(False)) | F.coalesce(F.col("position") == F.col("end.last"), F.lit(False))
+    made = {"rank", "whole", "copies"}
+    return placed.join(best, by_source).select(*(c for c in rows.columns if c not in made), (F.col("whole") + more.cast("long")).alias("copies"))
+
+
+def _take_fitting(placed: DataFrame, left: DataFrame, waiting: Column, turn: int) -> DataFrame:
+    """`placed` with `turn` set for the first waiting documents no longer than their source's gap that fill it.
+
     Words ahead of a document are summed per slice of consecutive positions and
     then inside its slice, so no task sees a whole source.
     """
-    placed = with_position(rows, ["rank", "doc_id", "size"], ["source"]).withColumn("slice", F.floor(F.col("position") / SLICE_ROWS))
-    slices = placed.groupBy("source", "slice").agg(F.sum("size").alias("words"), F.sum(F.col("whole") * F.col("size")).alias("certain"))
+    placed = placed.join(left, F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source")
+    fits = F.coalesce(waiting & (F.col("size") <= F.col("gap")), F.lit(False))
+    placed = placed.withColumn("words", F.when(fits, F.col("size")))
     before = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    slices = slices.select(
-        F.col("source").alias("_source"),
-        F.col("slice").alias("_slice"),
-        F.coalesce(F.sum("words").over(before), F.lit(0)).alias("ahead"),
-        F.sum("certain").over(Window.partitionBy("source")).alias("certain"),
-    )
+    slices = placed.groupBy("source", "slice").agg(F.sum("words").alias("words"))
+    slices = slices.select(F.col("source").alias("_source"), F.col("slice").alias("_slice"), F.coalesce(F.sum("words").over(before), F.lit(0)).alias("ahead"))
     same = F.col("source").eqNullSafe(F.col("_source")) & (F.col("slice") == F.col("_slice"))
-    inside = Window.partitionBy("source", "slice").orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
-    placed = placed.withColumn("inside", F.coalesce(F.sum("size").over(inside), F.lit(0))).join(slices, same)
-    drawn = F.col("rank") < float("inf")
-    upto = F.col("certain") + F.col("ahead") + F.col("inside") + F.col("size")
-    placed = placed.withColumn("more", drawn & (upto <= F.col("target")))
-
-    # What is left is smaller than the next document; one of better fit closes the gap.
-    gap = placed.groupBy("source").agg(
-        (F.first("target") - F.first("certain") - F.coalesce(F.sum(F.when(F.col("more"), F.col("size"))), F.lit(0))).alias("gap")
-    )
-    gap = gap.withColumnRenamed("source", "_source")
-    by_source = F.col("source").eqNullSafe(F.col("_source"))
-    off = F.abs(F.col("size") - F.col("gap"))
-    last = placed.drop("_source").where(~F.col("more") & drawn).join(gap, by_source).where(off < F.col("gap"))
-    last = last.groupBy("_source").agg(F.min_by("position", F.struct(off, "position")).alias("last"))
-    placed = placed.drop("_source").join(last, by_source, "left")
-    more = F.col("more") | F.coalesce(F.col("position") == F.col("last"), F.lit(False))
-    made = {"rank", "whole", "copies"}
-    return placed.select(*(c for c in rows.columns if c not in made), (F.col("whole") + more.cast("long")).alias("copies"))
+    upto = F.sum("words").over(Window.partitionBy("source", "slice").orderBy("position").rowsBetween(Window.unboundedPreceding, 0))
+    placed = placed.withColumn("upto", upto).join(slices, same)
+    now = F.col("words").isNotNull() & (F.col("ahead") + F.col("upto") <= F.col("gap"))
+    return placed.withColumn("turn", F.when(now, F.lit(turn)).otherwise(F.col("turn"))).drop("gap", "words", "upto", "ahead", "_source", "_slice")
 
 
 def mix_sizes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:

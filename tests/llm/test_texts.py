@@ -10,6 +10,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from convolens.llm import bpe, classifier, language, mixing, rules, sharding, simhash, substrings
+from convolens.session import ensure_checkpoint_dir
 
 
 def text_of(rng, words, n):
@@ -98,6 +99,14 @@ def test_mix_meets_targets_and_repeats_itself(documents):
     assert mixing.mix_documents(docs).count() == sum(r.copies for r in mixed)
 
 
+def test_mix_meets_targets_beside_a_very_long_document(spark):
+    ensure_checkpoint_dir(spark)
+    docs = spark.range(40 * 501).selectExpr("id as doc_id", "cast(id % 40 as string) as source", "if(id < 40, 20000L, 200L) as size")
+    targets = spark.range(40).selectExpr("cast(id as string) as source", "120000L as source_size", "48000D as target")
+    taken = mixing.copies_of(docs, targets).groupBy("source").agg(F.sum(F.col("size") * F.col("copies")).alias("words")).collect()
+    assert len(taken) == 40 and all(abs(r.words - 48_000) <= 200 for r in taken)
+
+
 def test_targets_above_the_limit_are_shared_again(spark):
     sizes = spark.createDataFrame([("a", 10, 8), ("b", 100, 1), ("c", 100, 1)], "source string, source_size long, w int")
     found = {r.source: r.target for r in mixing.source_targets(sizes, F.col("w")).collect()}
