@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from convolens.llm import bpe, classifier, language, mixing, neighbours, rules, sharding, simhash, substrings
+from convolens.llm import bpe, classifier, language, mixing, neighbours, periods, pieces, rules, sharding, simhash, substrings
 from convolens.llm.words import GAP
 
 
@@ -77,3 +77,41 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", "text", "source", "lang")
     scored = classifier.score_quality(docs, _table(spark, folder, "labels"))
     return scored.select("doc_id", "p_content", "p_metadata", "p_good", (F.col("p_good") >= 0.5).alias("kept"))
+
+
+def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Count and digest of each document's sentence piece ids, and digest of the text decoded from them."""
+    model = pieces.model_file()
+    encoded = pieces.encode_documents(_table(spark, folder, "documents").select("doc_id", "text"), model)
+    decoded = pieces.decode_documents(encoded.drop("text"), model)
+    return decoded.select(
+        "doc_id",
+        F.size("piece_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("piece_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "agrees",
+    )
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Per document (doc_id, text): its periodic runs of words, the one with most periods, and digests."""
+    found = periods.find_runs(docs.select("doc_id", "text"))
+    # Most periods first, compared as exact fractions; runs come in order of start and period.
+    none = F.lit(None).cast("struct<start: bigint, length: bigint, period: bigint>")
+
+    def better(best: Column, run: Column) -> Column:
+        more = best.isNull() | (run["length"] * best["period"] > best["length"] * run["period"])
+        return F.when(more, run).otherwise(best)
+
+    top = F.aggregate("runs", none, better)
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    return found.withColumn("top", top).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "top.start",
+        "top.length",
+        "top.period",
+        F.expr("1000 * top.length div top.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2(F.coalesce("collapsed", F.lit("")), 256).alias("collapsed_sha256"),
+    )
