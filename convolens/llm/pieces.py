@@ -7,10 +7,12 @@ it is empty.  Symbols that are no piece become their UTF-8 bytes.
 
 No piece of such a vocabulary holds a space mark behind another character, so
 words never join each other: each is encoded by itself and remembered.  (Where a
-vocabulary has such pieces, whole texts are encoded at once.)
+vocabulary has such pieces, whole texts are encoded at once.)  In the same way a new
+word is cut between two characters that stand side by side in no piece.
 
-The sentencepiece library prepares the texts, decodes ids, and encodes each Arrow
-batch a second time as a check: column `agrees` says whether both gave the same.
+The sentencepiece library prepares the texts and decodes ids.  As a check it also
+encodes each word that is new in an Arrow batch: column `agrees` says whether it gave
+the same ids for all words of a text.
 
 Nulls: a null text encodes like an empty one, to no id; null ids decode to an
 empty text.  Other columns pass through unchanged.  Texts are never cut short.
@@ -51,7 +53,7 @@ class PieceEncoder:
     with the partition.
     """
 
-    def __init__(self, model: bytes, remembered: int = 300_000):
+    def __init__(self, model: bytes, remembered: int = 500_000):
         self.library = lib = sentencepiece.SentencePieceProcessor(model_proto=model)
         pieces = [(i, lib.id_to_piece(i)) for i in range(lib.get_piece_size())]
         special = {i for i, _ in pieces if lib.is_control(i) or lib.is_unknown(i) or lib.is_byte(i)}
@@ -62,31 +64,53 @@ class PieceEncoder:
         self.byte_ids = [lib.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         apart = all(SPACE not in piece.lstrip(SPACE) for piece in self.ids)
         self.words = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+" if apart else "(?s:.+)").findall
+        self.neighbours = {piece[i : i + 2] for piece in self.ids for i in range(len(piece) - 1)}
+        self.mark = lib.normalize("a")[:-1]
         self.remembered = remembered
         self.known: dict[str, list[int]] = {}
+        self.parts: dict[str, list[int]] = {}
+        self.differing: set[str] = set()
+
+    def forget(self) -> None:
+        """Drop what is more than may be remembered."""
+        if len(self.known) > self.remembered:
+            self.known, self.differing = {}, set()
+        if len(self.parts) > self.remembered:
+            self.parts = {}
+
+    def word_ids(self, word: str) -> list[int]:
+        """Ids of one word, part by part."""
+        found, start = [], 0
+        for end in [i for i in range(1, len(word)) if word[i - 1 : i + 1] not in self.neighbours] + [len(word)]:
+            part = word[start:end]
+            if part not in self.parts:
+                self.parts[part] = self.merge(part)
+            found += self.parts[part]
+            start = end
+        return found
 
     def merge(self, word: str) -> list[int]:
-        """Ids of one word."""
-        symbols, ranks = list(word), self.ranks
+        """Ids of a word, or of a part that joins no other."""
+        symbols, size, ranks = list(word), len(word), self.ranks
         before, after = list(range(-1, len(word) - 1)), list(range(1, len(word) + 1))
-        agenda = [(ranks[a + b], i, a, b) for i, (a, b) in enumerate(zip(word, word[1:])) if a + b in ranks]
+        agenda = [(ranks[word[i : i + 2]], i, word[i], word[i + 1]) for i in range(len(word) - 1) if word[i : i + 2] in ranks]
         heapify(agenda)
         while agenda:
             _, left, first, second = heappop(agenda)
             right = after[left]
             # A pair whose symbols have joined others since is out of date.
-            if symbols[left] != first or right == len(symbols) or symbols[right] != second:
+            if symbols[left] != first or right == size or symbols[right] != second:
                 continue
             symbols[left] = joined = first + second
             symbols[right] = ""
             after[left] = end = after[right]
-            if end < len(symbols):
+            if end < size:
                 before[end] = left
-                if joined + symbols[end] in ranks:
-                    heappush(agenda, (ranks[joined + symbols[end]], left, joined, symbols[end]))
+                if (rank := ranks.get(joined + symbols[end])) is not None:
+                    heappush(agenda, (rank, left, joined, symbols[end]))
             start = before[left]
-            if start >= 0 and symbols[start] + joined in ranks:
-                heappush(agenda, (ranks[symbols[start] + joined], start, symbols[start], joined))
+            if start >= 0 and (rank := ranks.get(symbols[start] + joined)) is not None:
+                heappush(agenda, (rank, start, symbols[start], joined))
         found = []
         for symbol in filter(None, symbols):
             if symbol in self.ids:
@@ -95,14 +119,22 @@ class PieceEncoder:
                 found += [self.byte_ids[b] for b in symbol.encode()]
         return found
 
-    def encode(self, texts: list[str]) -> list[array]:
-        """Ids of each text."""
+    def learn(self, words: list[str]) -> None:
+        """Encode new words, and see whether the library does it alike."""
+        for word in words:
+            self.known[word] = self.word_ids(word)
+        # The library puts a space mark in front itself; a word of that alone would become empty.
+        checked = [word for word in words if word != self.mark]
+        theirs = self.library.encode([word.removeprefix(self.mark) for word in checked], num_threads=1)
+        self.differing.update(word for word, ids in zip(checked, theirs, strict=True) if self.known[word] != ids)
+
+    def encode(self, texts: list[str]) -> tuple[list[array], list[bool]]:
+        """Ids of each text, and whether the library agrees on its words."""
         parts = [self.words(text) for text in self.library.normalize(texts)]
-        if len(self.known) > self.remembered:
-            self.known = {}
-        for word in set().union(*parts).difference(self.known):
-            self.known[word] = self.merge(word)
-        return [array("i", chain.from_iterable(map(self.known.__getitem__, words))) for words in parts]
+        self.forget()
+        self.learn(list(set().union(*parts).difference(self.known)))
+        found = [array("i", chain.from_iterable(map(self.known.__getitem__, words))) for words in parts]
+        return found, [self.differing.isdisjoint(words) if self.differing else True for words in parts]
 
 
 def text_slices(column: pa.Array, characters: int = 2_000_000) -> Iterator[list[str]]:
@@ -124,7 +156,7 @@ def _with(batch: pa.RecordBatch, made: dict[str, pa.Array]) -> pa.RecordBatch:
 
 
 def encode_documents(docs: DataFrame, model: str, text: str = "text", ids: str = "piece_ids", agrees: str = "agrees") -> DataFrame:
-    """`docs` with the ids of each text as an array column, and whether the library gives the same ids."""
+    """`docs` with the ids of each text as an array column, and whether the library gives the same."""
     content = read_model(model)
     made = [StructField(ids, ArrayType(IntegerType(), False)), StructField(agrees, BooleanType())]
     schema = StructType([*(f for f in docs.schema if f.name not in (ids, agrees)), *made])
@@ -134,8 +166,7 @@ def encode_documents(docs: DataFrame, model: str, text: str = "text", ids: str =
         for batch in batches:
             at = 0
             for part in text_slices(batch.column(batch.schema.get_field_index(text))):
-                found = encoder.encode(part)
-                same = [own.tolist() == other for own, other in zip(found, encoder.library.encode(part, num_threads=1), strict=True)]
+                found, same = encoder.encode(part)
                 ends = np.cumsum([0, *map(len, found)])
                 values = np.concatenate([np.frombuffer(own, dtype=np.int32) for own in found])
                 lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values, pa.int32()))

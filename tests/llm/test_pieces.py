@@ -20,7 +20,14 @@ def test_merges_equal_the_library(library):
     texts = ["".join(draw.choices("aeth ▁ñ😀́​क.,\n\t\0", k=draw.randrange(80))) for _ in range(400)]
     texts += ["", " ", "   a  b ", "<s> </s> <0x0A> <unk>", "".join(draw.choices("abcdeft", k=40_000))]
     for part in (texts[:200], texts[200:]):
-        assert [own.tolist() for own in encoder.encode(part)] == library.encode(part)
+        found, agrees = encoder.encode(part)
+        assert [own.tolist() for own in found] == library.encode(part) and all(agrees)
+
+
+def test_a_word_that_the_library_encodes_otherwise_is_told():
+    encoder = pieces.PieceEncoder(pieces.read_model(pieces.model_file()))
+    encoder.ranks = {}
+    assert encoder.encode(["the word", "\n", ""])[1] == [False, True, True]
 
 
 def test_documents_keep_rows_and_columns(spark, documents, odd_rows, library):
