@@ -18,11 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from convolens.plans import approx as approx_plans
+from convolens.plans import customers
 from convolens.plans import exports as export_plans
 from convolens.plans import ingest as ingest_plans
 from convolens.plans import journeys as journey_plans
 from convolens.plans import load as load_plans
-from convolens.plans import quality, target_audit, traffic
+from convolens.plans import quality, rebuild, target_audit, traffic
 from convolens.plans import report as report_plans
 from convolens.plans import steps
 from convolens.schema import REPORT_SCHEMA
@@ -247,6 +248,21 @@ def backfill_missing_days(spark: SparkSession, tables: str) -> DataFrame:
     return load_plans.backfill_missing_days(spark, logs, ws.target, ws.exports, ws.ledger)
 
 
+def rebuild_reporting_table(spark: SparkSession, tables: str) -> DataFrame:
+    """Rebuilds a copy of the reporting table from the log, its repaired rows and stranded exports; returns it."""
+    logs = logs_of(spark, tables)
+    ws = Workspace(spark, tables, "rebuild")
+    exports = read_table(spark, tables, "export_files")
+    return rebuild.rebuild_reporting_table(spark, logs, ws.target, spark.table(ws.ledger), exports, f"{ws.root}/quarantine")
+
+
+def refresh_late_days(spark: SparkSession, tables: str) -> DataFrame:
+    """Reloads the days of a copy of the reporting table whose log has grown since; returns their rows."""
+    logs = logs_of(spark, tables)
+    ws = Workspace(spark, tables, "late-days")
+    return rebuild.refresh_late_days(spark, logs, ws.target, ws.ledger)
+
+
 def export_report_csv(spark: SparkSession, tables: str, run_date: dt.date | str | None = None) -> DataFrame:
     """Exports the day's report into a new run folder and reads it back with the report's types."""
     logs = logs_of(spark, tables)
@@ -367,6 +383,16 @@ def fallback_before_transfer(spark: SparkSession, tables: str) -> DataFrame:
     return traffic.fallback_before_transfer(logs_of(spark, tables))
 
 
+def export_channel_shares(spark: SparkSession, tables: str) -> DataFrame:
+    """Per day: each channel's share of sessions and of agent transfers."""
+    return traffic.export_channel_shares(logs_of(spark, tables))
+
+
+def unrecognised_phrases(spark: SparkSession, tables: str) -> DataFrame:
+    """What customers said when the bot fell back, and what the same words led to elsewhere."""
+    return traffic.unrecognised_phrases(logs_of(spark, tables))
+
+
 # ---- data quality ----------------------------------------------------------------------
 
 
@@ -498,6 +524,16 @@ def repeat_contact_rate(spark: SparkSession, tables: str) -> DataFrame:
     return journey_plans.repeat_contact_rate(logs_of(spark, tables))
 
 
+def customer_directory(spark: SparkSession, tables: str) -> DataFrame:
+    """One record per customer with sessions, channels and the latest contact and branch details."""
+    return customers.customer_directory(logs_of(spark, tables))
+
+
+def first_contact_resolution(spark: SparkSession, tables: str) -> DataFrame:
+    """Per session reason: how often neither an agent nor a return within seven days was needed."""
+    return customers.first_contact_resolution(logs_of(spark, tables))
+
+
 def approx_daily_sessions(spark: SparkSession, tables: str) -> DataFrame:
     """Estimated distinct session ids per day (HyperLogLog++ sketches merged map-side)."""
     return approx_plans.approx_daily_sessions(logs_of(spark, tables))

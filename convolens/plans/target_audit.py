@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from convolens.plans.report import session_report
@@ -39,15 +39,18 @@ def target_duplicate_loads(target: DataFrame) -> DataFrame:
     return copies.where(F.col("copies") > 1).select("sessionid", "timestamp", "copies")
 
 
+def row_status() -> Column:
+    """ok, shifted by the positional loader, or broken: a fragment of a line cut at a break."""
+    well_formed = F.coalesce(F.col("timestamp").rlike(TIMESTAMP_TEXT_PATTERN), F.lit(False))
+    shifted = (F.col("prestamoend") == "0") & (F.col("year") == "")
+    return F.when(~well_formed, "broken").when(shifted, "shifted").otherwise("ok")
+
+
 def repair_target_rows(target: DataFrame) -> DataFrame:
     """Classify rows as ok, shifted or broken and restore year and month from the timestamp."""
     ts = F.col("timestamp")
-    well_formed = ts.isNotNull() & ts.rlike(TIMESTAMP_TEXT_PATTERN)
-    status = (
-        F.when(~well_formed, F.lit("broken"))
-        .when((F.col("prestamoend") == "0") & (F.col("year") == ""), F.lit("shifted"))
-        .otherwise(F.lit("ok"))
-    )
+    status = row_status()
+    well_formed = status != "broken"
     year = F.substring(ts, 1, 4).cast("int").cast("string")
     month = F.substring(ts, 6, 2).cast("int").cast("string")
     return target.select(

@@ -18,7 +18,7 @@ from convolens.functions.text import classify_channel
 from convolens.functions.time import duration_seconds, format_duration
 from convolens.operators.scan import session_scan
 from convolens.operators.topk import top_k
-from convolens.operators.turns import DAY_KEYS, session_turns, with_blank_intents
+from convolens.operators.turns import DAY_KEYS, drop_null_sessions, session_turns, with_blank_intents
 from convolens.plans.report import session_report_by_day
 from convolens.schema import FALLBACK_INTENT, TRANSFER_INTENT
 from convolens.sources.logs import conform_turns
@@ -296,3 +296,40 @@ def fallback_before_transfer(logs: DataFrame) -> DataFrame:
         F.col("transfer.is_fallback_before").alias("fallbacks_before"),
         duration_seconds("first_ts", "transfer.timestamp").alias("seconds_to_transfer"),
     )
+
+
+def export_channel_shares(logs: DataFrame) -> DataFrame:
+    """Per day: each channel's share of the session rows and of those handed to an agent."""
+    rows = session_report_by_day(logs).groupBy("run_date", "canal").agg(
+        F.count(F.lit(1)).alias("sessions"), F.count_if(F.col("transferenciaasesor") == "Si").alias("transfers")
+    )
+    day = Window.partitionBy("run_date")
+    return rows.withColumns(
+        {
+            "session_share": F.col("sessions") / F.sum("sessions").over(day),
+            # No share of nothing: a day without transfers has null.
+            "transfer_share": F.try_divide("transfers", F.sum("transfers").over(day)),
+        }
+    )
+
+
+def unrecognised_phrases(logs: DataFrame) -> DataFrame:
+    """What customers said when the bot fell back, and which intent the same words led to elsewhere.
+
+    Case and white space do not matter.  Turns are counted per phrase and intent
+    before phrases are looked at, so a very common phrase is no hot key.
+    """
+    said = F.trim(F.regexp_replace(F.lower("inputTranscript"), r"(?U)\s+", " "))
+    turns = drop_null_sessions(conform_turns(logs)).select("sessionid", "intent_name", said.alias("phrase"))
+    turns = turns.where("phrase <> ''")
+    failed = turns.where(F.col("intent_name") == FALLBACK_INTENT).groupBy("phrase").agg(
+        F.count(F.lit(1)).alias("fallbacks"), F.countDistinct("sessionid").alias("sessions")
+    )
+    known = turns.where((F.col("intent_name") != "") & (F.col("intent_name") != FALLBACK_INTENT))
+    known = known.groupBy("phrase", "intent_name").agg(F.count(F.lit(1)).alias("n"))
+    led_to = known.groupBy("phrase").agg(
+        F.sum("n").alias("understood"),
+        F.min_by("intent_name", F.struct(-F.col("n"), "intent_name")).alias("suggested_intent"),
+    )
+    found = failed.join(led_to, "phrase", "left")
+    return found.select("phrase", "fallbacks", "sessions", F.coalesce("understood", F.lit(0)).alias("understood"), "suggested_intent")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,10 +39,14 @@ def record_run(spark: SparkSession, name: str, **values: object) -> None:
     spark.createDataFrame([row], LEDGER_SCHEMA).write.mode("append").insertInto(name)
 
 
+def loaded() -> Column:
+    """Whether a run's rows reached the target: it succeeded, or only its drop failed."""
+    return (F.col("state") == F.lit(SUCCEEDED)) | (F.col("failed_step") == F.lit("drop"))
+
+
 def loaded_days(ledger: DataFrame) -> DataFrame:
-    """Days whose rows reached the target: a run succeeded, or only its drop failed."""
-    done = (F.col("state") == F.lit(SUCCEEDED)) | (F.col("failed_step") == F.lit("drop"))
-    return ledger.where(done).select("run_date").distinct()
+    """Days whose rows reached the target."""
+    return ledger.where(loaded()).select("run_date").distinct()
 
 
 def utc_now() -> dt.datetime:
