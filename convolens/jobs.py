@@ -480,6 +480,13 @@ def ingest_log_lines(spark: SparkSession, tables: str) -> DataFrame:
     return ingest_plans.write_ingest(_lines(spark, tables), f"{root}/log_entries", f"{root}/quarantine")
 
 
+def fill_log_gaps(spark: SparkSession, tables: str) -> DataFrame:
+    """Adds entries that only the raw lines hold to a copy of the log table; returns them."""
+    root = scratch_folder(spark, "log-gaps")
+    logs_of(spark, tables).write.parquet(f"{root}/log_entries")
+    return ingest_plans.fill_log_gaps(spark, _lines(spark, tables), f"{root}/log_entries", f"{root}/quarantine")
+
+
 def quarantine_log_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Rejected lines with line_id, file_name, line_no and reason."""
     return ingest_plans.quarantine_log_lines(_lines(spark, tables))

@@ -28,11 +28,14 @@ def clean_line(value: Column) -> Column:
 def is_one_object(text: Column) -> Column:
     """Whether a text is one complete JSON object and nothing more.
 
-    The parser stops at the end of a first value; as the first of two elements
-    of an array, the text has to end there too.
+    The parser stops at the end of a first value.  As the first of two elements
+    of an array the text has to end there too, and the second one, a hash of the
+    text, cannot be part of it.
     """
-    both = F.from_json(F.concat(F.lit("["), text, F.lit(",0]")), "array<string>", {"allowSingleQuotes": "false"})
-    return text.startswith("{") & (F.size(both) == 2) & (F.get(both, 1) == "0")
+    mark = F.xxhash64(text).cast("string")
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    both = F.from_json(F.concat(F.lit("["), text, F.lit(","), mark, F.lit("]")), "array<string>", strict)
+    return text.startswith("{") & (F.size(both) == 2) & (F.get(both, 1) == mark)
 
 
 def as_object(text: Column) -> Column:
@@ -98,14 +101,14 @@ def _tree(paths: list[str]) -> dict:
 LAYOUT = _tree([path for _, path in TURN_PATHS] + UNUSED_PATHS)
 
 
-def log_entries_of(lines: DataFrame) -> DataFrame:
-    """Accepted lines in the nested layout of the log table (repeated lines stay).
+def judged_lines(lines: DataFrame) -> DataFrame:
+    """Every line with its reason for rejection (null when accepted) and its nested log entry.
 
     `entry_id` is the line's id.  An object that a line lacks, or has as JSON
     null, is null.  Each nested object is parsed once into a column of its
     own, level by level, and its leaves are then read from that column.
     """
-    df = parsed_lines(lines).where(F.col("reason").isNull())
+    df = parsed_lines(lines)
     parsed = {(): "obj"}
 
     def parse(node: dict, at: tuple[str, ...]) -> None:
@@ -127,6 +130,9 @@ def log_entries_of(lines: DataFrame) -> DataFrame:
 
     parse(LAYOUT, ())
     return df.select(
+        "file_name",
+        "line_no",
+        "reason",
         F.col("line_id").alias("entry_id"),
         get_ci(F.col("obj"), "insertId").alias("insert_id"),
         F.col("ts").alias("timestamp"),
@@ -136,6 +142,20 @@ def log_entries_of(lines: DataFrame) -> DataFrame:
     )
 
 
+def log_entries_of(lines: DataFrame) -> DataFrame:
+    """Accepted lines in the nested layout of the log table (repeated lines stay)."""
+    return accepted_entries(judged_lines(lines))
+
+
+def accepted_entries(judged: DataFrame) -> DataFrame:
+    return judged.where("reason is null").drop("file_name", "line_no", "reason")
+
+
+def rejected_lines(judged: DataFrame) -> DataFrame:
+    """Rejected lines with their reason: empty, malformed or bad_timestamp."""
+    return judged.where("reason is not null").select(F.col("entry_id").alias("line_id"), "file_name", "line_no", "reason")
+
+
 def flat_entries(entries: DataFrame) -> DataFrame:
     """Log entries made by log_entries_of as one flat row per line."""
     return entries.select(

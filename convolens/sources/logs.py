@@ -103,6 +103,31 @@ def conform_turns(
     return logs.select(*cols)
 
 
+def fit_schema(rows: DataFrame, schema: T.StructType) -> DataFrame:
+    """`rows` with exactly the fields of `schema`, nested ones included; absent fields are null.
+
+    Fields are matched by name, ignoring case where no exact one exists.  A null
+    struct stays null.
+    """
+
+    def fitted(have: T.StructType, want: T.StructType, holder: Column | None = None) -> list[Column]:
+        columns = []
+        for field in want:
+            found = _find_field(have, field.name)
+            if found is None:
+                column = F.lit(None).cast(field.dataType)
+            else:
+                column = F.col(f"`{found.name}`") if holder is None else holder.getField(found.name)
+                if isinstance(field.dataType, T.StructType):
+                    column = F.when(column.isNotNull(), F.struct(*fitted(found.dataType, field.dataType, column)))
+                else:
+                    column = column.cast(field.dataType)
+            columns.append(column.alias(field.name))
+        return columns
+
+    return rows.select(*fitted(rows.schema, schema))
+
+
 def session_id(logs: DataFrame) -> Column:
     """The session id of a nested log entry (null when it or a parent is null)."""
     return nested_leaf(logs.schema, "jsonPayload.session_attributes.sessionid")

@@ -3,7 +3,10 @@
 import datetime as dt
 import json
 
-from convolens.plans.ingest import ingest_log_lines, payload_key_profile, quarantine_log_lines, write_ingest
+from pyspark.sql import functions as F
+
+from convolens.plans.ingest import fill_log_gaps, ingest_log_lines, payload_key_profile, quarantine_log_lines, write_ingest
+from tests.logrows import log_frame
 
 
 def _lines(spark, values):
@@ -59,6 +62,45 @@ def test_lines_must_be_one_object_with_full_timestamps(spark):
     assert [(r.line_id, r.receive_timestamp) for r in ingest_log_lines(lines).collect()] == [(7, None)]
 
 
+def test_lines_with_more_behind_the_object_or_no_json_are_malformed(spark):
+    # Made-up lines that close an array of their own, repeat the object, or hold what JSON does not allow.
+    good = json.dumps(_entry("2025-06-01T00:00:00Z", sessionid="a"))
+    nan = good.replace('"severity"', '"n": NaN, "severity"')
+    values = [good + ",0]", good + "]", good + ",0", good + "," + good, nan, good]
+    lines = _lines(spark, values)
+    assert {r.line_id: r.reason for r in quarantine_log_lines(lines).collect()} == dict.fromkeys(range(1, 6), "malformed")
+    assert [r.line_id for r in ingest_log_lines(lines).collect()] == [6]
+
+
+def test_log_gaps_are_filled_once(spark, scratch):
+    # Made-up lines: a known entry, a new one twice, a platform line, an empty payload, and one without an insert id.
+    new = _entry("2025-06-01T00:00:00Z", sessionid="new", Sucursal="12")
+    values = [
+        {**new, "insertId": "known"}, {**new, "insertId": "new"}, {**new, "insertId": "new", "severity": "ERROR"},
+        {"insertId": "platform", "timestamp": "2025-06-01T00:00:01Z", "textPayload": "started"},
+        {"insertId": "bare", "timestamp": "2025-06-01T00:00:01Z", "jsonPayload": {}},
+        {**new, "insertId": ""},
+    ]
+    lines = _lines(spark, [*map(json.dumps, values), "{"]).withColumn("line_id", F.col("line_id") + 1000)
+    old = log_frame(spark, [{"entry_id": 70, "insert_id": "known", "timestamp": "2025-05-01 00:00:00", "sessionid": "old"}])
+    old.write.parquet(f"{scratch}/log")
+    found = {r.insert_id: r for r in fill_log_gaps(spark, lines, f"{scratch}/log", f"{scratch}/quarantine").collect()}
+    assert {i: (r.line_id, r.severity, r.has_payload, r.sessionid, r.sucursal) for i, r in found.items()} == {
+        "new": (1002, "INFO", True, "new", "12"),
+        "platform": (1004, None, False, None, None),
+        "bare": (1005, None, True, None, None),
+    }
+    assert found["platform"].textPayload == "started"
+    table = spark.read.parquet(f"{scratch}/log")
+    assert table.schema == old.schema
+    rows = {r.insert_id: r for r in table.collect()}
+    assert rows["known"] == old.first() and rows["platform"].jsonPayload is None
+    assert [i for i, _ in sorted(rows.items(), key=lambda item: item[1].entry_id)] == ["known", "new", "platform", "bare"]
+    assert fill_log_gaps(spark, lines, f"{scratch}/log", f"{scratch}/quarantine").count() == 0
+    assert spark.read.parquet(f"{scratch}/log").count() == 4
+    assert {(r.line_id, r.reason) for r in spark.read.parquet(f"{scratch}/quarantine").collect()} == {(1006, "no_insert_id")}
+
+
 def test_key_profile_counts_variants(spark):
     values = [json.dumps(_entry("2025-06-01T00:00:00Z", sessionid="a")),
               json.dumps(_entry("2025-06-01T00:00:00Z", sessionId="b")),
