@@ -8,14 +8,15 @@ calibrate both, in each round too: metadata cannot show that a text is toxic, an
 must not be sure that such a text is good.  A last logistic model weighs the two.
 
 Training uses a bounded sample, chosen by a hash of the id: about `labelled`
-documents with a label and `unlabelled` without one.  Every document is scored,
-on its whole text.
+documents with a label and `unlabelled` without one.  The rarer label gets up to half
+of the places, so few bad documents among very many are all learnt from; the odds are
+then set back to the true shares.  Every document is scored, on its whole text.
 
 Nulls and odd rows: a null text is an empty one; a null source or language is a
 value of its own.  Of several labels for one id the worst counts; null ids and
-null labels teach nothing.  Unless both good and bad documents are labelled,
-nothing can be learnt: every document scores the share of good ones (1 without
-any label).
+null labels teach nothing.  With fewer than ten good or ten bad labelled documents
+nothing can be learnt: every document scores the share of good ones (1 without any
+label).
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from convolens.llm.words import packed, text_bytes, unpacked
+from convolens.llm.words import in_pieces, packed, text_bytes, unpacked
 
 #: Runs of letters (with bytes beyond ASCII), or of signs.
 TOKEN = rb"[a-z\x80-\xff]+|[^a-z0-9\s\x80-\xff]+"
@@ -150,20 +151,28 @@ class CoTrained(NamedTuple):
         return sigmoid(np.column_stack([single, both]))
 
 
-def co_train(views: list[list[np.ndarray]], labels: np.ndarray, rounds: int = 3, sure: float = 0.98) -> CoTrained:
-    """`labels`: 1 good, 0 bad, -1 unknown.  Every fifth labelled document is kept aside to calibrate."""
+def co_train(
+    views: list[list[np.ndarray]], labels: np.ndarray, rounds: int = 3, sure: float = 0.98, drawn: tuple[float, float] = (1.0, 1.0)
+) -> CoTrained:
+    """`labels`: 1 good, 0 bad, -1 unknown.  Every fifth labelled document is kept aside to calibrate.
+
+    `drawn` is the share of all bad and of all good labelled documents that is here.
+    """
+    shift = float(np.log(drawn[0] / drawn[1]))
     known = np.flatnonzero(labels >= 0)
     aside, own = known[::5], np.setdiff1d(known, known[::5])
     unknown = np.flatnonzero(labels < 0)
     borrowed = [np.full(len(labels), -1.0), np.full(len(labels), -1.0)]
     truth = labels[aside].astype(float)
+    shares = np.array([(labels[own] == value).sum() / drawn[value] for value in (0, 1)])
+    shares /= shares.sum()
     for last in [False] * rounds + [True]:
         models = []
         for features, lent in zip(views, borrowed, strict=True):
             rows = np.concatenate([own, np.flatnonzero(lent >= 0)])
             models.append(train([features[i] for i in rows], np.concatenate([labels[own], lent[lent >= 0]]).astype(float)))
         odds = np.array([[model.odds(features[i]) for i in aside] for model, features in zip(models, views, strict=True)]).T
-        calibrations = np.array([combine(odds[:, [view]], truth) for view in (0, 1)])
+        calibrations = np.array([combine(odds[:, [view]], truth) for view in (0, 1)]) + [shift, 0]
         if last:
             break
         for view, (constant, slope) in enumerate(calibrations):
@@ -172,25 +181,34 @@ def co_train(views: list[list[np.ndarray]], labels: np.ndarray, rounds: int = 3,
             other[:] = -1
             # As many of each class as the labels have, the surest first.
             for value, chance in ((1, p), (0, 1 - p)):
-                most = max(1, int(len(unknown) * (labels[own] == value).mean() / 2))
+                most = max(1, int(len(unknown) * shares[value] / 2))
                 first = np.argsort(-chance, kind="stable")[:most]
                 other[unknown[first[chance[first] >= sure]]] = value
-    return CoTrained(tuple(models), calibrations, combine(calibrations[:, 0] + calibrations[:, 1] * np.clip(odds, -20, 20), truth))
+    weighed = combine(calibrations[:, 0] + calibrations[:, 1] * np.clip(odds, -20, 20), truth)
+    return CoTrained(tuple(models), calibrations, weighed + [shift, 0, 0])
 
 
-def training_sample(docs: DataFrame, labels: DataFrame, labelled: int, unlabelled: int) -> tuple[list[list[np.ndarray]], np.ndarray]:
-    """Both views' features and the label of a bounded sample of `docs` (doc, text, source, lang)."""
+def training_sample(
+    docs: DataFrame, labels: DataFrame, labelled: int, unlabelled: int
+) -> tuple[list[list[np.ndarray]], np.ndarray, tuple[float, float]]:
+    """Both views' features and the label of a bounded sample of `docs` (doc, text, source, lang).
+
+    The last value is the share of bad and of good labelled documents that was drawn.
+    """
     bad = (F.min("quality") < 1) | (F.max("toxic") > 0)
     known = labels.where("doc_id is not null").groupBy("doc_id").agg(F.when(bad, 0).when((F.min("quality") >= 1) & (F.max("toxic") <= 0), 1).alias("good"))
     known = known.where("good is not null")
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
-    chosen = known.where(draw < labelled / max(known.count(), 1))
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000_000)) / 1_000_000_000
+    counts = {0: 0, 1: 0} | {row.good: row["count"] for row in known.groupBy("good").count().collect()}
+    # What the rarer label leaves of its half goes to the other one.
+    drawn = tuple(min(1.0, (labelled - min(counts[1 - value], labelled // 2)) / max(counts[value], 1)) for value in (0, 1))
+    chosen = known.where(draw < F.when(F.col("good") == 1, drawn[1]).otherwise(drawn[0]))
     other = F.pmod(F.xxhash64("doc", F.lit(1)), F.lit(1_000_000)) / 1_000_000
     # The labels drawn number about `labelled`, whatever the size of the corpus.
     rows = docs.join(F.broadcast(chosen), F.col("doc") == F.col("doc_id"), "left").where((F.col("good").isNotNull()) | (other < unlabelled / max(docs.count(), 1)))
 
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_pieces(batches):
             texts = [text.as_py() for text in batch.column(1)]
             meta = [metadata_features(*row) for row in zip(texts, *(c.to_pylist() for c in batch.columns[2:4]), strict=True)]
             found = [pa.array(column, pa.list_(pa.int64())) for column in (list(map(content_features, texts)), meta)]
@@ -199,7 +217,7 @@ def training_sample(docs: DataFrame, labels: DataFrame, labelled: int, unlabelle
     kind = "doc long, content array<long>, meta array<long>, good int"
     found = rows.select("doc", "text", "source", "lang", "good").mapInArrow(task, kind).toArrow().sort_by("doc")
     views = [[own.values.to_numpy() for own in found[name]] for name in ("content", "meta")]
-    return views, np.array([-1 if good is None else good for good in found["good"].to_pylist()])
+    return views, np.array([-1 if good is None else good for good in found["good"].to_pylist()]), drawn
 
 
 def score_quality(
@@ -218,16 +236,17 @@ def score_quality(
     `labels` (doc_id, quality, toxic): good means quality 1 and not toxic.
     """
     columns = [F.col(doc_id).cast("long").alias("doc"), text_bytes(text).alias("text"), F.col(source).cast("string").alias("source"), F.col(lang).cast("string").alias("lang")]
-    views, truth = training_sample(docs.select(*columns), labels, labelled, unlabelled)
+    views, truth, drawn = training_sample(docs.select(*columns), labels, labelled, unlabelled)
     known = truth[truth >= 0]
-    learnt = co_train(views, truth, rounds) if min((known == 0).sum(), (known == 1).sum()) >= 10 else None
-    share = float(known.mean()) if len(known) else 1.0
+    learnt = co_train(views, truth, rounds, drawn=drawn) if min((known == 0).sum(), (known == 1).sum()) >= 10 else None
+    present = [(known == value).sum() / drawn[value] for value in (0, 1)]
+    share = float(present[1] / sum(present)) if len(known) else 1.0
     names = ["p_content", "p_metadata", "p_good"]
     rows = docs.select(packed(docs).alias("given"), *columns[1:])
     schema = rows.select("given", *(F.lit(0.0).alias(name) for name in names)).schema
 
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_pieces(batches):
             scores = np.full((len(batch), 3), share)
             if learnt:
                 texts = [value.as_py() for value in batch.column(1)]

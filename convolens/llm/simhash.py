@@ -31,7 +31,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from convolens.llm.words import packed, text_bytes
+from convolens.llm.words import in_pieces, packed, text_bytes
 from convolens.operators.graph import connected_components
 from convolens.session import ensure_checkpoint_dir
 
@@ -68,7 +68,7 @@ def fingerprints(docs: DataFrame, length: int = SHINGLE) -> DataFrame:
     schema = docs.drop("text").withColumn("fp", F.lit(0).cast("long")).schema
 
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_pieces(batches):
             at = batch.schema.get_field_index("text")
             found = np.array([fingerprint(text.as_py(), length) for text in batch.column(at)], dtype=np.uint64)
             rest = [i for i in range(batch.num_columns) if i != at]

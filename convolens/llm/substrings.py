@@ -8,12 +8,13 @@ Repeats are found level by level, at half the window first and then at all of
 it.  Equal windows hold the same half-length run of smallest hash, so only that
 run of each window takes part in the first level.  Those found once in the
 corpus end there; the rest are extended to the full length, and a second shuffle
-finds the earliest start of each window (told apart by 96 bits).  A
+finds the earliest start of each window (told apart by 128 bits).  A
 window longer than the full length consists of repeated full windows, so
 further levels would remove nothing more.
 
-What repeats inside one task's batch is settled there, so a passage that
-millions of documents share sends one row per batch, not one per document.
+Texts are worked on a few megabytes at a time.  What repeats inside such a batch
+is settled there, so a passage that millions of documents share sends one row per
+batch, not one per document.
 
 Nulls and odd rows: a null text has no words and stays null.  A null id counts
 as the last.  Rows that share an id are ordered by a hash of their text; rows
@@ -31,7 +32,7 @@ import pyarrow.compute
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from convolens.llm.words import WordHashes, packed, unpacked
+from convolens.llm.words import WordHashes, in_pieces, packed, unpacked
 
 WINDOW = 20
 LAST_ID = 2**63 - 1
@@ -97,7 +98,7 @@ def repeated_anchors(docs: DataFrame, window: int) -> DataFrame:
 
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
-        for batch in batches:
+        for batch in in_pieces(batches):
             found = [(row, *document_anchors(words, window)) for row, words in _documents(batch, hashes, window)]
             if not found:
                 continue
@@ -122,21 +123,21 @@ def repeated_anchors(docs: DataFrame, window: int) -> DataFrame:
 def later_windows(docs: DataFrame, window: int) -> DataFrame:
     """(doc, later): runs of windows (key, start, stop) of each document whose words also start earlier.
 
-    Consecutive windows with one anchor travel as one row, each as 32 bits of
-    its hash; with the anchor's 64 bits these tell windows apart.
+    Consecutive windows with one anchor travel as one row, each as 64 bits; with
+    the anchor's 64 bits these tell windows apart.
     """
     anchors = repeated_anchors(docs, window).withColumnRenamed("doc", "_doc")
     candidates = docs.join(anchors, F.col("doc") == F.col("_doc")).drop("_doc")
 
     def extend(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
-        for batch in batches:
+        for batch in in_pieces(batches):
             doc, key, lists = (batch.column(batch.schema.get_field_index(name)) for name in ("doc", "key", "anchors"))
             doc, key, parts = doc.to_numpy(), key.to_numpy(), []
             for row, words in _documents(batch, hashes, window):
                 anchor = window_anchors(words, window)
                 starts = np.flatnonzero(np.isin(anchor, lists[row].values.to_numpy().view(np.uint64)))
-                whole = (run_hashes(words[:, 1], window)[starts] >> np.uint64(32)).astype(np.uint32)
+                whole = run_hashes(words[:, 1], window)[starts]
                 parts.append((anchor[starts].view(np.int64), whole, np.full(len(starts), doc[row]), np.full(len(starts), key[row]), starts))
             if parts:
                 places = Places(*map(np.concatenate, zip(*parts, strict=True)))
@@ -172,14 +173,14 @@ class Places(NamedTuple):
     key: np.ndarray
     start: np.ndarray
 
-    KINDS = (np.int64, np.uint32, np.int64, np.int64, np.int64)
+    KINDS = (np.int64, np.uint64, np.int64, np.int64, np.int64)
 
     @classmethod
     def read(cls, rows: pa.RecordBatch) -> Places:
         """The windows of rows made by `open_runs`."""
         windows = rows.column(5)
-        sizes = pa.compute.binary_length(windows).to_numpy() // 4
-        whole = np.frombuffer(b"".join(windows.to_pylist()), dtype=np.uint32)
+        sizes = pa.compute.binary_length(windows).to_numpy() // 8
+        whole = np.frombuffer(b"".join(windows.to_pylist()), dtype=np.uint64)
         inside = np.arange(len(whole)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         anchor, doc, key, start = (np.repeat(rows.column(i).to_numpy(), sizes) for i in range(4))
         return cls(anchor, whole, doc, key, start + inside)
@@ -219,7 +220,7 @@ class Places(NamedTuple):
         breaks[1:-1] = (own.doc[1:] != own.doc[:-1]) | (own.key[1:] != own.key[:-1])
         breaks[1:-1] |= (own.start[1:] != own.start[:-1] + 1) | (own.anchor[1:] != own.anchor[:-1])
         first = np.flatnonzero(breaks)
-        ends = pa.py_buffer((first * 4).astype(np.int32))
+        ends = pa.py_buffer((first * 8).astype(np.int32))
         windows = pa.Array.from_buffers(pa.binary(), len(first) - 1, [None, ends, pa.py_buffer(np.ascontiguousarray(own.whole))])
         first = first[:-1]
         return _open_batch(own.anchor[first], own.doc[first], own.key[first], own.start[first], pa.nulls(len(first), pa.int32()), windows)
@@ -263,7 +264,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     schema = joined.select("given", F.col("text").cast("string"), F.lit(0).cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_removed")).schema
 
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_pieces(batches):
             texts, words, removed = [], [], []
             for key, value, later in zip(*batch.columns[2:], strict=True):
                 old = value.as_py()

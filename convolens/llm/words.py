@@ -7,7 +7,11 @@ exactly these, so tasks take texts as UTF-8 bytes.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +30,17 @@ def text_bytes(text: str) -> Column:
     return F.coalesce(F.col(text), F.lit("")).cast("binary")
 
 
+def in_pieces(batches: Iterable[pa.RecordBatch], text: str = "text", size: int = 8_000_000) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about `size` bytes of text, so that a task's memory does not follow row counts."""
+    for batch in batches:
+        lengths = pa.compute.binary_length(batch.column(batch.schema.get_field_index(text))).fill_null(0)
+        filled = np.cumsum(lengths.to_numpy(zero_copy_only=False).astype(np.int64)) // size
+        cuts = [0, *(np.flatnonzero(np.diff(filled)) + 1).tolist(), len(batch)]
+        for start, stop in zip(cuts, cuts[1:], strict=False):
+            if stop > start:
+                yield batch.slice(start, stop - start)
+
+
 class WordHashes(dict):
     """128-bit hashes of words, remembered up to `limit` words at a time."""
 
