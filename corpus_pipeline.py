@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from convolens.llm import bpe, classifier, mixing, simhash, substrings
+from convolens.llm.words import packed, unpacked
 from convolens.session import scratch_folder
 
 
 def keep_useful(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the co-trained quality classifier does not reject."""
-    scored = classifier.score_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return scored.where(F.col("p_good") >= 0.5).select(docs.columns)
+    rows = docs.select(packed(docs, "text").alias("given"), "doc_id", "text", "source", "lang")
+    scored = classifier.score_quality(rows, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    return scored.where(F.col("p_good") >= 0.5).select(*unpacked(docs, "given", {"text": F.col("text")}))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -22,8 +24,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Texts without the passages that an earlier document, or the same one, already has."""
-    cleaned = substrings.remove_repeats(docs).select(docs.columns)
-    return cleaned.withColumn("n_chars", F.length("text").cast("long"))
+    rows = docs.select(packed(docs, "text").alias("given"), "doc_id", "text")
+    cleaned = substrings.remove_repeats(rows)
+    return cleaned.select(*unpacked(docs, "given", {"text": F.col("text"), "n_chars": F.length("text").cast("long")}))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
