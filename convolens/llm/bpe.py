@@ -17,6 +17,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+from array import array
 from collections.abc import Iterable, Iterator
 from itertools import chain
 
@@ -75,7 +76,7 @@ class SqlBpe:
     does not grow with the partition.
     """
 
-    def __init__(self, ranks: list[tuple[bytes, int]], pattern: str = SPLIT_PATTERN, cache_pieces: int = 400_000):
+    def __init__(self, ranks: list[tuple[bytes, int]], pattern: str = SPLIT_PATTERN, cache_pieces: int = 250_000):
         self.ids = dict(ranks)
         self.split = regex.compile(pattern).findall
         self.cache_pieces = cache_pieces
@@ -83,20 +84,28 @@ class SqlBpe:
         vocabulary = pa.table(
             {"id": pa.array([r for _, r in ranks], pa.int32()), "bytes": [t.decode("latin-1") for t, _ in ranks]}
         )
-        pairs = [
-            (self.ids[t[:i]] << 32 | self.ids[t[i:]], rank)
-            for t, rank in ranks
-            for i in range(1, len(t))
-            if t[:i] in self.ids and t[i:] in self.ids
-        ]
-        merges = pa.table({"pair": pa.array([p for p, _ in pairs], pa.int64()), "id": pa.array([r for _, r in pairs], pa.int32())})
         self.byte_ids = np.array([self.ids.get(bytes([b]), -1) for b in range(256)], dtype=np.int32)
-        for name, table in (("vocabulary", vocabulary), ("merges", merges)):
-            self.db.register("given", table)
-            self.db.execute(f"CREATE TABLE {name} AS SELECT * FROM given")
-            self.db.unregister("given")
+        self._create("vocabulary", vocabulary)
+        self.has_merges = False
         self._forget()
 
+    def _create(self, name: str, table: pa.Table) -> None:
+        self.db.register("given", table)
+        self.db.execute(f"CREATE TABLE {name} AS SELECT * FROM given")
+        self.db.unregister("given")
+
+    def _create_merges(self) -> None:
+        """The pairs of tokens that join to a token; a task that only decodes has no need of them."""
+        ids = self.ids
+        pairs, joined = array("q"), array("i")
+        for token, rank in ids.items():
+            for i in range(1, len(token)):
+                if token[:i] in ids and token[i:] in ids:
+                    pairs.append(ids[token[:i]] << 32 | ids[token[i:]])
+                    joined.append(rank)
+        self._create("merges", pa.table({"pair": np.frombuffer(pairs, np.int64), "id": np.frombuffer(joined, np.int32)}))
+        self.has_merges = True
+
     def _forget(self) -> None:
         self.known: dict[str, int] = {}
         self.lengths = np.zeros(0, dtype=np.int64)
@@ -104,6 +113,8 @@ class SqlBpe:
 
     def _learn(self, new: list[str]) -> None:
         """Encode pieces not met before and append them to the lookup arrays."""
+        if not self.has_merges:
+            self._create_merges()
         encoded = [piece.encode("utf-8", "surrogatepass") for piece in new]
         whole = np.array([self.ids.get(piece, -1) for piece in encoded], dtype=np.int32)
         lengths = np.where(whole >= 0, 1, 0).astype(np.int64)
@@ -170,25 +181,36 @@ def _slices(texts: pa.Array, characters: int) -> Iterator[list[str | None]]:
 
 
 def encode_documents(
-    docs: DataFrame, rank_file: str, text: str = "text", ids: str = "token_ids", pattern: str = SPLIT_PATTERN
+    docs: DataFrame,
+    rank_file: str,
+    text: str = "text",
+    ids: str = "token_ids",
+    pattern: str = SPLIT_PATTERN,
+    decoded: str | None = None,
 ) -> DataFrame:
-    """`docs` with the token ids of each text as an array column `ids`."""
+    """`docs` with the token ids of each text as an array column `ids`.
+
+    With `decoded`, a column of that name holds the text that the ids stand for,
+    decoded in the same task.
+    """
     ranks = read_ranks(rank_file)
-    schema = StructType([*(f for f in docs.schema if f.name != ids), StructField(ids, ArrayType(IntegerType(), False))])
+    made = [StructField(ids, ArrayType(IntegerType(), False)), *([StructField(decoded, StringType())] if decoded else [])]
+    schema = StructType([*(f for f in docs.schema if f.name not in (ids, decoded)), *made])
 
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = SqlBpe(ranks, pattern)
         for batch in batches:
             at = 0
-            column = batch.column(batch.schema.get_field_index(text))
-            for part in _slices(column, 4_000_000):
+            kept = [i for i, name in enumerate(batch.schema.names) if name not in (ids, decoded)]
+            for part in _slices(batch.column(batch.schema.get_field_index(text)), 2_000_000):
                 found, ends = bpe.encode(part)
                 rows = batch.slice(at, len(part))
                 at += len(part)
-                lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(found, pa.int32()))
-                kept = [rows.column(i) for i, name in enumerate(batch.schema.names) if name != ids]
-                names = [name for name in batch.schema.names if name != ids]
-                yield pa.RecordBatch.from_arrays([*kept, lists], names=[*names, ids])
+                columns = [pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(found, pa.int32()))]
+                if decoded:
+                    columns.append(pa.array([b.decode("utf-8", "replace") for b in bpe.decode(found, ends)], pa.string()))
+                yield pa.RecordBatch.from_arrays([*(rows.column(i) for i in kept), *columns], names=schema.names)
+            pa.default_memory_pool().release_unused()
 
     return docs.mapInArrow(task, schema)
 
@@ -211,6 +233,7 @@ def decode_documents(docs: DataFrame, rank_file: str, ids: str = "token_ids", te
             names = [name for name in batch.schema.names if name != text]
             texts = pa.array([b.decode("utf-8", "replace") for b in decoded], pa.string())
             yield pa.RecordBatch.from_arrays([*kept, texts], names=[*names, text])
+            pa.default_memory_pool().release_unused()
 
     return docs.mapInArrow(task, schema)
 
@@ -229,7 +252,7 @@ def round_trip_digests(docs: DataFrame, rank_file: str) -> DataFrame:
         decimal = np.array([str(i) for i in range(max(rank for _, rank in ranks) + 1)], dtype=object)
         for batch in batches:
             counts, id_digests, text_digests = [], [], []
-            for part in _slices(batch.column(1), 4_000_000):
+            for part in _slices(batch.column(1), 2_000_000):
                 ids, ends = bpe.encode(part)
                 starts = np.concatenate([[0], ends[:-1]])
                 counts += (ends - starts).tolist()

@@ -39,6 +39,8 @@ def in_pieces(batches: Iterable[pa.RecordBatch], text: str = "text", size: int =
         for start, stop in zip(cuts, cuts[1:], strict=False):
             if stop > start:
                 yield batch.slice(start, stop - start)
+        # Workers live on after their task; what this one has freed goes back to the machine.
+        pa.default_memory_pool().release_unused()
 
 
 class WordHashes(dict):
