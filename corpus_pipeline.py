@@ -36,7 +36,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with their token ids, and in place of the text what these decode to."""
-    return bpe.decode_documents(bpe.encode_documents(docs, bpe.rank_file()).drop("text"), bpe.rank_file())
+    return bpe.encode_documents(docs, bpe.rank_file(), decoded="decoded").drop("text")
 
 
 STAGES = [
