@@ -17,21 +17,26 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from convolens.plans import active_sessions as span_plans
 from convolens.plans import approx as approx_plans
 from convolens.plans import customers
 from convolens.plans import exports as export_plans
 from convolens.plans import ingest as ingest_plans
 from convolens.plans import journeys as journey_plans
 from convolens.plans import load as load_plans
+from convolens.plans import masking
+from convolens.plans import paths as path_plans
 from convolens.plans import quality, rebuild, target_audit, traffic
 from convolens.plans import report as report_plans
 from convolens.plans import steps
+from convolens.plans import visits as visit_plans
 from convolens.schema import REPORT_SCHEMA
 from convolens.session import scratch_folder, use_utc
 from convolens.sources.csv_io import export_run, new_run_id, read_csv
 from convolens.sources.ledger import create_ledger
 from convolens.sources.logs import session_id
 from convolens.sources.target import append_rows, create_target, day_rows, read_target
+from convolens.sources.turn_store import day_catalogue, take_in
 
 
 def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -563,6 +568,43 @@ def intent_from_utterance(spark: SparkSession, tables: str) -> DataFrame:
     return fill_intents(logs_of(spark, tables))
 
 
+# ---- visits, paths and stored days ----------------------------------------------------
+
+
+def session_visits(spark: SparkSession, tables: str) -> DataFrame:
+    """Each session split into visits at pauses of more than 30 minutes, as shared kiosks need."""
+    return visit_plans.session_visits(logs_of(spark, tables))
+
+
+def peak_concurrent_visits(spark: SparkSession, tables: str) -> DataFrame:
+    """Per hour: the most visits open at one instant, to size the bot service."""
+    return visit_plans.peak_concurrent_visits(logs_of(spark, tables))
+
+
+def paths_to_agent(spark: SparkSession, tables: str) -> DataFrame:
+    """Sequences of up to three intents, with how often they end with a human agent."""
+    return path_plans.paths_to_agent(logs_of(spark, tables))
+
+
+def active_sessions_by_span(spark: SparkSession, tables: str) -> DataFrame:
+    """Distinct sessions over the last 7 and 30 days, for every day, from stored daily summaries."""
+    summaries = f"{scratch_folder(spark, 'active-sessions')}/summaries"
+    span_plans.renew_summaries(logs_of(spark, tables), summaries)
+    return span_plans.active_sessions(span_plans.read_summaries(spark, summaries))
+
+
+def maintain_turn_store(spark: SparkSession, tables: str) -> DataFrame:
+    """Takes the log into a new turn store; returns the catalogue of its days."""
+    store = scratch_folder(spark, "turn-store")
+    take_in(logs_of(spark, tables), store)
+    return day_catalogue(spark, store)
+
+
+def publish_masked_log(spark: SparkSession, tables: str) -> DataFrame:
+    """Writes a copy of the log without personal data; returns it."""
+    return masking.publish_masked_log(logs_of(spark, tables), f"{scratch_folder(spark, 'masked-log')}/turns")
+
+
 # ---- streams ------------------------------------------------------------------------
 
 

@@ -5,8 +5,8 @@ whole sessions, over the raw tables registered as views under their table
 names.  `{turns}` expands to the shared flat-turn CTEs (turns.sql), `{by_day}`
 to the daily report of every day (`{by_day_on_time}`: from entries received
 before their day ended; `{by_day_as_of}`: from entries received before the
-run date's closing midnight), `{span}` and `{journeys}` to the report and the
-journeys over the whole log, and `{run_date}` to a SQL date expression.
+run date's closing midnight), `{span}`, `{journeys}` and `{visits}` to the report, the
+journeys and the visits over the whole log, and `{run_date}` to a SQL date expression.
 """
 
 from __future__ import annotations
@@ -52,6 +52,7 @@ def load_sql(name: str, run_date: str = DEFAULT_RUN_DAY) -> str:
         projection=projection,
         span=_read("session_report_span").format(turns=turns),
         journeys=_read("customer_journeys").format(turns=turns),
+        visits=_read("session_visits").format(turns=turns),
         run_date=run_date,
     )
 
