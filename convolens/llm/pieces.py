@@ -7,8 +7,8 @@ it is empty.  Symbols that are no piece become their UTF-8 bytes.
 
 No piece of such a vocabulary holds a space mark behind another character, so
 words never join each other: each is encoded by itself and remembered.  (Where a
-vocabulary has such pieces, whole texts are encoded at once.)  In the same way a new
-word is cut between two characters that stand side by side in no piece.
+vocabulary has such pieces, whole texts are encoded at once.)  Short new words are
+encoded together: a round takes the top pair of each word's agenda.
 
 The sentencepiece library prepares the texts and decodes ids.  As a check it also
 encodes each word that is new in an Arrow batch: column `agrees` says whether it gave
@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import os
 import re
+import sys
 from array import array
 from collections.abc import Iterable, Iterator
 from heapq import heapify, heappop, heappush
@@ -34,6 +35,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, StructField, StructType
 
 SPACE = "▁"
+# Entries of the agenda are single numbers, which compare faster than tuples.
+ID_BITS, PLACE_BITS = 18, 27
+IDS, PLACES = (1 << ID_BITS) - 1, (1 << PLACE_BITS) - 1
+#: Stands behind every entry.
+NOTHING = np.iinfo(np.int64).max
+#: Words up to this length are encoded many at a time; the work of that grows with the square of their length.
+SHORT = 64
 
 
 def model_file(folder: str | None = None, name: str = "piece_bpe_32k.model") -> str:
@@ -60,69 +68,134 @@ class PieceEncoder:
         if any(lib.is_unused(i) for i, _ in pieces) or not any(lib.is_byte(i) for i in special):
             raise ValueError("the vocabulary must have byte pieces and no unused ones")
         self.ids = {piece: i for i, piece in pieces if i not in special}
-        self.ranks = {piece: -lib.get_score(i) for piece, i in self.ids.items()}
-        self.byte_ids = [lib.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
+        self.size = len(pieces)
+        # Characters that stand only inside longer pieces are symbols too, with numbers beyond those of the pieces.
+        single = sorted(set(chain.from_iterable(self.ids)) - self.ids.keys())
+        self.symbols = self.ids | {character: self.size + i for i, character in enumerate(single)}
+        self.characters = np.full(sys.maxunicode + 1, -1)
+        for symbol, i in self.symbols.items():
+            if len(symbol) == 1:
+                self.characters[ord(symbol)] = i
+        self.pairs = self._pairs()
+        self.pair_keys, self.pair_values = np.array(sorted(self.pairs.items()), dtype=np.int64).reshape(-1, 2).T.copy()
+        self.byte_ids = np.array([lib.piece_to_id(f"<0x{b:02X}>") for b in range(256)])
         apart = all(SPACE not in piece.lstrip(SPACE) for piece in self.ids)
         self.words = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+" if apart else "(?s:.+)").findall
-        self.neighbours = {piece[i : i + 2] for piece in self.ids for i in range(len(piece) - 1)}
         self.mark = lib.normalize("a")[:-1]
         self.remembered = remembered
         self.known: dict[str, list[int]] = {}
-        self.parts: dict[str, list[int]] = {}
         self.differing: set[str] = set()
 
+    def _pairs(self) -> dict[int, int]:
+        """What each pair of symbols makes: the rank of its score, room for a place, and the piece."""
+        scores = {i: -self.library.get_score(i) for i in self.ids.values()}
+        ranks = {score: rank for rank, score in enumerate(sorted(set(scores.values())))}
+        symbols, found = self.symbols, {}
+        for piece, i in self.ids.items():
+            for cut in range(1, len(piece)):
+                left, right = symbols.get(piece[:cut]), symbols.get(piece[cut:])
+                if left is not None and right is not None:
+                    found[left << ID_BITS | right] = ranks[scores[i]] << ID_BITS + PLACE_BITS | i
+        return found
+
     def forget(self) -> None:
         """Drop what is more than may be remembered."""
         if len(self.known) > self.remembered:
             self.known, self.differing = {}, set()
-        if len(self.parts) > self.remembered:
-            self.parts = {}
-
-    def word_ids(self, word: str) -> list[int]:
-        """Ids of one word, part by part."""
-        found, start = [], 0
-        for end in [i for i in range(1, len(word)) if word[i - 1 : i + 1] not in self.neighbours] + [len(word)]:
-            part = word[start:end]
-            if part not in self.parts:
-                self.parts[part] = self.merge(part)
-            found += self.parts[part]
-            start = end
-        return found
+
+    def _made(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """What neighbouring symbols make, as in `pairs`; NOTHING where they make no piece."""
+        wanted = left << ID_BITS | right
+        at = np.minimum(np.searchsorted(self.pair_keys, wanted), len(self.pair_keys) - 1)
+        return np.where((self.pair_keys[at] == wanted) & (left >= 0) & (right >= 0), self.pair_values[at], NOTHING)
+
+    def merge_all(self, words: list[str]) -> list[list[int]]:
+        """Ids of many short words: each round joins the pair on top of every word's agenda."""
+        codes = np.frombuffer("".join(words).encode("utf-32-le"), dtype=np.uint32)
+        owner = np.repeat(np.arange(len(words)), list(map(len, words)))
+        place, symbols = np.arange(len(codes)), self.characters[codes]
+        agenda = np.full(len(codes), NOTHING)
+        inside = np.flatnonzero(owner[:-1] == owner[1:])
+        agenda[inside] = self._made(symbols[inside], symbols[inside + 1])
+        done = []
+        while len(owner):
+            starts = np.flatnonzero(np.diff(owner, prepend=-1))
+            sizes = np.diff(starts, append=len(owner))
+            # Rank first, then place; places count from the first row.
+            entries = np.where(agenda == NOTHING, NOTHING, (agenda >> ID_BITS + PLACE_BITS << PLACE_BITS) | np.arange(len(owner)))
+            top = np.minimum.reduceat(entries, starts)
+            going = np.repeat(top != NOTHING, sizes)
+            done.append((place[~going], symbols[~going]))
+            left = top[top != NOTHING] & PLACES
+            symbols[left] = agenda[left] & IDS
+            going[left + 1] = False
+            moved = np.cumsum(going) - 1
+            owner, place, symbols, agenda, left = owner[going], place[going], symbols[going], agenda[going], moved[left]
+            # Only the pairs on both sides of a new symbol change.
+            for first in (left - 1, left):
+                agenda[left] = NOTHING
+                near = first[(first >= 0) & (first + 1 < len(owner))]
+                near = near[owner[near] == owner[near + 1]]
+                agenda[near] = self._made(symbols[near], symbols[near + 1])
+        place, symbols = (np.concatenate(column) for column in zip(*done, strict=True))
+        order = np.argsort(place)
+        place, symbols = place[order], symbols[order]
+        # Characters that are no piece become their bytes.
+        lone = (symbols < 0) | (symbols >= self.size)
+        content = codes[place[lone]].tobytes().decode("utf-32-le")
+        widths = np.ones(len(symbols), dtype=np.int64)
+        widths[lone] = [len(character.encode()) for character in content]
+        ids = np.repeat(symbols, widths)
+        ids[np.repeat(lone, widths)] = self.byte_ids[np.frombuffer(content.encode(), dtype=np.uint8)]
+        words_of = np.repeat(np.repeat(np.arange(len(words)), list(map(len, words)))[place], widths)
+        ends = np.cumsum(np.bincount(words_of, minlength=len(words))).tolist()
+        found = ids.tolist()
+        return [found[start:end] for start, end in zip([0, *ends], ends, strict=False)]
 
     def merge(self, word: str) -> list[int]:
-        """Ids of a word, or of a part that joins no other."""
-        symbols, size, ranks = list(word), len(word), self.ranks
-        before, after = list(range(-1, len(word) - 1)), list(range(1, len(word) + 1))
-        agenda = [(ranks[word[i : i + 2]], i, word[i], word[i + 1]) for i in range(len(word) - 1) if word[i : i + 2] in ranks]
+        """Ids of one word of any length."""
+        size, pairs = len(word), self.pairs
+        symbols = [self.symbols.get(character, -1) for character in word]
+        before, after = list(range(-1, size - 1)), list(range(1, size + 1))
+        # An entry holds the rank of a joined pair, its place and the piece it makes, in this order.
+        agenda = []
+        for left in range(size - 1):
+            if (joined := pairs.get(symbols[left] << ID_BITS | symbols[left + 1])) is not None:
+                agenda.append(joined | left << ID_BITS)
         heapify(agenda)
         while agenda:
-            _, left, first, second = heappop(agenda)
+            entry = heappop(agenda)
+            left = entry >> ID_BITS & PLACES
             right = after[left]
             # A pair whose symbols have joined others since is out of date.
-            if symbols[left] != first or right == size or symbols[right] != second:
+            if right == size or pairs.get(symbols[left] << ID_BITS | symbols[right]) != entry ^ left << ID_BITS:
                 continue
-            symbols[left] = joined = first + second
-            symbols[right] = ""
+            symbols[left] = own = entry & IDS
+            symbols[right] = -1
             after[left] = end = after[right]
             if end < size:
                 before[end] = left
-                if (rank := ranks.get(joined + symbols[end])) is not None:
-                    heappush(agenda, (rank, left, joined, symbols[end]))
+                if (joined := pairs.get(own << ID_BITS | symbols[end])) is not None:
+                    heappush(agenda, joined | left << ID_BITS)
             start = before[left]
-            if start >= 0 and (rank := ranks.get(symbols[start] + joined)) is not None:
-                heappush(agenda, (rank, start, symbols[start], joined))
-        found = []
-        for symbol in filter(None, symbols):
-            if symbol in self.ids:
-                found.append(self.ids[symbol])
+            if start >= 0 and (joined := pairs.get(symbols[start] << ID_BITS | own)) is not None:
+                heappush(agenda, joined | start << ID_BITS)
+        found, at = [], 0
+        while at < size:
+            if 0 <= symbols[at] < self.size:
+                found.append(symbols[at])
             else:
-                found += [self.byte_ids[b] for b in symbol.encode()]
+                found += self.byte_ids[list(word[at].encode())].tolist()
+            at = after[at]
         return found
 
     def learn(self, words: list[str]) -> None:
         """Encode new words, and see whether the library does it alike."""
-        for word in words:
-            self.known[word] = self.word_ids(word)
+        short = [word for word in words if len(word) <= SHORT]
+        for start in range(0, len(short), 50_000):
+            part = short[start : start + 50_000]
+            self.known.update(zip(part, self.merge_all(part), strict=True))
+        self.known.update((word, self.merge(word)) for word in words if len(word) > SHORT)
         # The library puts a space mark in front itself; a word of that alone would become empty.
         checked = [word for word in words if word != self.mark]
         theirs = self.library.encode([word.removeprefix(self.mark) for word in checked], num_threads=1)

@@ -26,7 +26,7 @@ def test_merges_equal_the_library(library):
 
 def test_a_word_that_the_library_encodes_otherwise_is_told():
     encoder = pieces.PieceEncoder(pieces.read_model(pieces.model_file()))
-    encoder.ranks = {}
+    encoder.pair_values[:] = pieces.NOTHING
     assert encoder.encode(["the word", "\n", ""])[1] == [False, True, True]
 
 
@@ -39,3 +39,15 @@ def test_documents_keep_rows_and_columns(spark, documents, odd_rows, library):
         assert row.piece_ids == library.encode(row.text or "") and row.agrees is True
         assert row.decoded == library.decode(row.piece_ids)
     assert pieces.decode_documents(encoded.where("false"), pieces.model_file()).collect() == []
+
+
+def test_words_of_every_length_equal_the_library():
+    """Made-up words around the length where encoding changes, with signs that no piece holds."""
+    draw = random.Random(4)
+    letters = "aeinrst" * 4 + "ñé\n\t語𝔘\U0010ffff☃"
+    words = ["".join(draw.choices(letters, k=length)) for length in [*range(1, 140), 3000] for _ in range(5)]
+    encoder = pieces.PieceEncoder(pieces.read_model(pieces.model_file()))
+    found, agrees = encoder.encode([" ".join(words), *words, ""])
+    assert all(agrees) and [ids.tolist() for ids in found] == encoder.library.encode([" ".join(words), *words, ""])
+    short = [encoder.mark + word for word in words if len(word) < pieces.SHORT]
+    assert encoder.merge_all(short) == [encoder.merge(word) for word in short]
