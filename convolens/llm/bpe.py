@@ -55,6 +55,32 @@ WITH RECURSIVE step(place, id, done) AS (
 SELECT (place >> 32)::INTEGER AS piece, id FROM step WHERE done ORDER BY place
 """
 
+#: For long pieces: a round joins every pair that comes before all others within `reach` bytes.  With a reach of
+#: twice the longest token, no join further away can take part in what such a pair becomes.
+ENCODE_LONG_PIECES = """
+WITH RECURSIVE step(place, id, done) AS (
+    SELECT (piece::BIGINT << 32) + pos, id, false FROM symbols
+    UNION ALL
+    (WITH pairs AS (
+        SELECT place, id, lead(place) OVER w AS next_place, lead(id) OVER w AS next_id
+        FROM step WHERE NOT done WINDOW w AS (ORDER BY place)),
+    joined AS (
+        SELECT p.place, p.id, (m.id::BIGINT << 32) + (p.place & 4294967295) AS entry
+        FROM pairs p LEFT JOIN merges m
+        ON m.pair = CASE WHEN p.next_place >> 32 = p.place >> 32 THEN (p.id::BIGINT << 32) + p.next_id END),
+    chosen AS (
+        SELECT place, id, entry, count(entry) OVER (PARTITION BY place >> 32) = 0 AS done,
+               entry = min(entry) OVER (PARTITION BY place >> 32 ORDER BY place
+                                        RANGE BETWEEN {reach} PRECEDING AND {reach} FOLLOWING) AS joins
+        FROM joined),
+    placed AS (SELECT *, lag(joins) OVER (ORDER BY place) AS taken FROM chosen)
+    SELECT place, CASE WHEN joins THEN (entry >> 32)::INTEGER ELSE id END, done FROM placed WHERE taken IS NOT TRUE)
+)
+SELECT (place >> 32)::INTEGER AS piece, id FROM step WHERE done ORDER BY place
+"""
+#: Bytes from which that is faster than joining one pair a round.
+LONG_PIECE = 4000
+
 #: The connection has one thread, which keeps the inner order while it aggregates.
 DECODE = """
 SELECT doc, string_agg(bytes, '') AS bytes
@@ -87,6 +113,7 @@ class SqlBpe:
         self.byte_ids = np.array([self.ids.get(bytes([b]), -1) for b in range(256)], dtype=np.int32)
         self._create("vocabulary", vocabulary)
         self.has_merges = False
+        self.reach = 2 * max(map(len, self.ids))
         self._forget()
 
     def _create(self, name: str, table: pa.Table) -> None:
@@ -118,23 +145,26 @@ class SqlBpe:
         encoded = [piece.encode("utf-8", "surrogatepass") for piece in new]
         whole = np.array([self.ids.get(piece, -1) for piece in encoded], dtype=np.int32)
         lengths = np.where(whole >= 0, 1, 0).astype(np.int64)
-        rest = np.flatnonzero(whole < 0)
         owner, ids = np.flatnonzero(whole >= 0), whole[whole >= 0]
-        if len(rest):
-            sizes = np.array([len(encoded[i]) for i in rest])
+        sizes = np.array([len(piece) for piece in encoded])
+        for some, query in ((sizes < LONG_PIECE, ENCODE_NEW_PIECES), (sizes >= LONG_PIECE, ENCODE_LONG_PIECES.format(reach=self.reach))):
+            rest = np.flatnonzero((whole < 0) & some)
+            if not len(rest):
+                continue
+            own = sizes[rest]
             symbols = pa.table(
                 {
-                    "piece": np.repeat(rest.astype(np.int32), sizes),
-                    "pos": (np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)).astype(np.int32),
+                    "piece": np.repeat(rest.astype(np.int32), own),
+                    "pos": (np.arange(own.sum()) - np.repeat(np.cumsum(own) - own, own)).astype(np.int32),
                     "id": self.byte_ids[np.frombuffer(b"".join(encoded[i] for i in rest), dtype=np.uint8)],
                 }
             )
             self.db.register("symbols", symbols)
-            merged = self.db.execute(ENCODE_NEW_PIECES).fetchnumpy()
+            merged = self.db.execute(query).fetchnumpy()
             self.db.unregister("symbols")
             lengths += np.bincount(merged["piece"], minlength=len(new))
             owner, ids = np.concatenate([owner, merged["piece"]]), np.concatenate([ids, merged["id"]])
-            ids = ids[np.argsort(owner, kind="stable")]
+        ids = ids[np.argsort(owner, kind="stable")]
         self.known.update(zip(new, range(len(self.lengths), len(self.lengths) + len(new)), strict=True))
         self.lengths = np.concatenate([self.lengths, lengths])
         self.tokens = np.concatenate([self.tokens, ids.astype(np.int32)])

@@ -14,7 +14,7 @@ Equal vectors are searched once.  Of a group of them only the `k` + 1 smallest
 ids can be among anyone's nearest, so no other ids travel.
 
 Nulls and odd rows: vectors that are null, zero, hold a null or non-finite
-component, or have another length than most take no part.  Rows equal in id and
+component, or have another length than most take no part, nor do rows without an id.  Rows equal in id and
 vector count once; a query's own id is never its neighbour.
 """
 
@@ -162,7 +162,7 @@ def usable_vectors(rows: DataFrame, vector_id: str, vector: str) -> DataFrame:
     """(id, vector) of the rows that can be compared, each once."""
     v = F.col(vector)
     sound = F.forall(v, lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists(v, lambda x: x != 0)
-    rows = rows.where(sound).select(F.col(vector_id).cast("long").alias("id"), v.cast("array<double>").alias("vector"))
+    rows = rows.where(sound & F.col(vector_id).isNotNull()).select(F.col(vector_id).cast("long").alias("id"), v.cast("array<double>").alias("vector"))
     usual = rows.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
     return rows.where(F.size("vector") == (usual["length"] if usual else 0)).distinct()
 

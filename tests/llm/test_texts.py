@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 
+import numpy as np
 import pytest
 import tiktoken
 import xxhash
@@ -216,3 +217,14 @@ def test_empty_table(spark, documents):
     for name, found in operators(spark, docs).items():
         assert found.count() == 0, name
     assert mixing.mix_documents(docs).count() == simhash.drop_near_duplicates(docs).count() == 0
+
+
+def test_words_without_end_encode_like_the_library():
+    """Made-up words long enough for many joins a round, beside short ones."""
+    ranks = bpe.read_ranks(bpe.rank_file())
+    library = tiktoken.Encoding("own", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=dict(ranks), special_tokens={})
+    draw = random.Random(6)
+    texts = ["".join(draw.choices(letters, k=bpe.LONG_PIECE + 50)) for letters in ("etaoinshr", "aé", "-=*#_")]
+    texts = [texts[0], "short words", texts[1] + " " + texts[2], None]
+    ids, ends = bpe.SqlBpe(ranks).encode(texts)
+    assert [own.tolist() for own in np.split(ids, ends[:-1])] == [library.encode(text or "") for text in texts]

@@ -29,7 +29,7 @@ def test_nearest_reach_recall_and_exact_scores(spark):
 def test_odd_vectors_take_no_part(spark):
     rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (1, [2.0, 0.0]), (2, None), (3, [0.0, 0.0]), (4, [float("nan"), 1.0]), (5, [None, 1.0]), (6, [0.0, 1.0]), (None, [1.0, 1.0])]
     table = spark.createDataFrame([(*r, "x") for r in rows], "vec_id long, embedding array<float>, vector string")
-    found = neighbours.nearest_neighbours(table.where("vec_id is not null"), F.col("id") % 50 == 0).collect()
+    found = neighbours.nearest_neighbours(table, F.col("id") % 50 == 0).collect()
     assert [(r.query_id, r.vec_id, r.score) for r in sorted(found, key=lambda r: r["rank"])] == [(0, 1, 1.0), (0, 6, 0.0)]
     assert neighbours.nearest_neighbours(table.where("false"), F.lit(True)).count() == 0
 
